@@ -48,4 +48,4 @@ def statement(name: str) -> str:
     body = _text(name).strip()
     if not parts:
         return body
-    return "WITH " + ",\n".join(parts) + "\n" + body
+    return "WITH " + ",\n".join(parts) + "\nSELECT * FROM (\n" + body + "\n) result"

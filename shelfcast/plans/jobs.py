@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, features, segments
+from shelfcast.operators import cleaning, features, profiling, segments
 from shelfcast.plans.build import Tables
 
 
@@ -158,11 +158,99 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units per day across all products with features."""
-    return (
-        Tables(spark, data_dir)
-        .ml_features.groupBy("sale_date")
-        .agg(
-            F.sum("total_quantity").alias("total_quantity"),
-            F.count(F.lit(1)).alias("n_products"),
-        )
+    return profiling.daily_demand(Tables(spark, data_dir).ml_features)
+
+
+# profiling and exploration
+
+ORDER_LINE_NUMERIC = [
+    "id",
+    "unnamed_0_1",
+    "unnamed_0",
+    "order_id",
+    "cart_id",
+    "dim_customer_key",
+    "procured_quantity",
+    "unit_selling_price",
+    "total_discount_amount",
+    "product_id",
+    "total_weighted_landing_price",
+]
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types and non-missing counts of the raw order-line columns."""
+    return profiling.table_overview(Tables(spark, data_dir).raw_sales)
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per raw order-line column."""
+    return profiling.null_counts(Tables(spark, data_dir).raw_sales)
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, range, mean and deviation of the numeric order-line columns."""
+    return profiling.numeric_profile(Tables(spark, data_dir).raw_sales, ORDER_LINE_NUMERIC)
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every raw product-master column."""
+    return profiling.describe_columns(Tables(spark, data_dir).raw_products)
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-bin histograms of daily demand and demand variability."""
+    return profiling.histogram(
+        Tables(spark, data_dir).ml_features, ["total_quantity", "demand_cov"], bins=100
+    )
+
+
+def mean_demand_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily units by weekday, month, discount flag and classes."""
+    return profiling.mean_demand_by(Tables(spark, data_dir).ml_features)
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, weekly pattern and residual of total daily demand."""
+    totals = profiling.daily_demand(Tables(spark, data_dir).ml_features)
+    return profiling.seasonal_decomposition(totals, period=7)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of demand with lags, rolling means and price."""
+    return profiling.correlation_matrix(Tables(spark, data_dir).ml_features)
+
+
+def price_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of distinct daily prices per product."""
+    return profiling.price_variation(Tables(spark, data_dir).ml_features)
+
+
+def price_varying_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of products with more than three distinct prices."""
+    return profiling.price_varying_rows(Tables(spark, data_dir).ml_features)
+
+
+def price_demand_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of price-varying rows for a scatter view."""
+    rows = profiling.price_varying_rows(Tables(spark, data_dir).ml_features)
+    return profiling.uniform_sample(
+        rows.select("sale_date", "product_id", "avg_selling_price", "total_quantity"),
+        n,
+        seed,
+        ["sale_date", "product_id"],
+    )
+
+
+def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct orders and customers per product-day."""
+    return profiling.approx_daily_reach(Tables(spark, data_dir).sales_cleaned)
+
+
+def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles and quartiles of daily demand and mean price."""
+    return profiling.approx_quantiles(
+        Tables(spark, data_dir).sales_daily,
+        ["total_quantity", "avg_selling_price"],
+        [0.1, 0.25, 0.5, 0.75, 0.9],
     )
