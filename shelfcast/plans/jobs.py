@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, features, profiling, segments
+from shelfcast.operators import cleaning, features, forecasting, profiling, segments
 from shelfcast.plans.build import Tables
 
 
@@ -254,3 +254,27 @@ def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         ["total_quantity", "avg_selling_price"],
         [0.1, 0.25, 0.5, 0.75, 0.9],
     )
+
+
+# forecasting inputs and baselines
+
+def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 17 model inputs (NULL as 0) and the log label per feature row."""
+    return forecasting.training_matrix(Tables(spark, data_dir).ml_features)
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train or test mark per feature row; test is the last 30 days."""
+    return forecasting.time_split(Tables(spark, data_dir).ml_features, holdout_days=30)
+
+
+def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three expanding-window folds over the training dates."""
+    split = forecasting.with_split(Tables(spark, data_dir).ml_features, holdout_days=30)
+    return forecasting.time_series_folds(split, n_splits=3)
+
+
+def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of repeating demand from seven sales rows back."""
+    split = forecasting.with_split(Tables(spark, data_dir).ml_features, holdout_days=30)
+    return forecasting.naive_baseline(split)

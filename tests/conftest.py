@@ -83,6 +83,8 @@ def _sort_key(row):
 def _close(a, b, rel, abs_):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
