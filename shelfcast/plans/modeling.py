@@ -22,6 +22,7 @@ from shelfcast.operators.boosting import BoostSettings
 from shelfcast.operators.forecasting import FORECAST_FEATURES, TARGET
 from shelfcast.plans.build import Tables
 from shelfcast.sources import layers
+from shelfcast.streaming.request_answers import Lookups, answer
 
 DEMAND_ALPHAS = [0.1, 0.5, 0.9]
 
@@ -317,31 +318,48 @@ def replenishment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # lookup request log
 
-def _requests_for(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
-    """Distinct requests of one route (repeated log rows are one request)."""
-    return (
+def request_lookups(spark: SparkSession, data_dir: str, materialise: bool = False) -> Lookups:
+    """Product- and category-keyed answer tables from the current tables and
+    stored models. With ``materialise`` they are written below the run
+    folder and read back, so a stream joins plain Parquet scans."""
+    latest = Tables(spark, data_dir).latest_features
+    lk = Lookups(
+        forecasts=forecast_report(spark, data_dir),
+        segments=latest.select("product_id", "abc_class", "xyz_class", "abc_xyz_class", "demand_cov"),
+        elasticities=elasticity_summary(spark, data_dir).select(
+            F.col("l1_category_id").alias("category_id"), F.col("price_elasticity").alias("elasticity")
+        ),
+        advice=_advice_inputs(spark, data_dir),
+    )
+    if not materialise:
+        return lk
+    root = posixpath.join(layers.run_root(spark, data_dir), "lookups")
+    out = {}
+    for name in ("forecasts", "segments", "elasticities", "advice"):
+        layers.write_table(getattr(lk, name), root, name)
+        out[name] = layers.read_table(spark, root, name)
+    return Lookups(**out)
+
+
+def _answers_for(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
+    """Answers to the distinct requests of one route (repeated log rows are
+    one request)."""
+    reqs = (
         Tables(spark, data_dir)
         .requests.where(F.col("route") == route)
         .dropDuplicates(["request_id"])
     )
+    return answer(reqs, request_lookups(spark, data_dir))
 
 
 def recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every recommendation request with advice under its own
-    upcoming-discount flag, or not_found / no_elasticity."""
-    reqs = _requests_for(spark, data_dir, "recommendation").select(
+    upcoming-discount flag (NULL as false), or not_found / no_elasticity."""
+    return _answers_for(spark, data_dir, "recommendation").select(
         "request_id",
         "product_id",
-        F.coalesce(F.col("upcoming_discount"), F.lit(False)).alias("upcoming_discount"),
-    )
-    inputs = _advice_inputs(spark, data_dir).withColumnRenamed("product_id", "_pid")
-    joined = reqs.join(inputs, reqs.product_id == inputs._pid, "left")
-    found = F.col("_pid").isNotNull()
-    has_e = F.col("elasticity").isNotNull()
-    status = F.when(~found, "not_found").when(~has_e, "no_elasticity").otherwise("ok")
-    scored = policy.apply_policy(joined.withColumn("status", status))
-    ok = F.col("status") == "ok"
-    cols = [
+        "upcoming_discount",
+        "status",
         "prediction_date",
         "reorder_qty",
         "safety_stock",
@@ -352,86 +370,25 @@ def recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "price_elasticity",
         "abc_xyz",
         "urgency",
-    ]
-    adv = scored.select(
-        "request_id",
-        F.col("product_id").alias("req_product_id"),
-        "upcoming_discount",
-        "status",
-        F.col("prediction_date"),
-        F.col("reorder_qty"),
-        F.ceil("safety_stock").cast("bigint").alias("safety_stock"),
-        F.round("q10", 2).alias("demand_q10"),
-        F.round("q50", 2).alias("demand_q50"),
-        F.round("q90", 2).alias("demand_q90"),
-        F.round("adjusted_demand", 2).alias("adjusted_demand"),
-        F.col("elasticity").alias("price_elasticity"),
-        "abc_xyz",
-        "urgency",
-    )
-    return adv.select(
-        "request_id",
-        F.col("req_product_id").alias("product_id"),
-        "upcoming_discount",
-        "status",
-        *[F.when(ok, F.col(c)).alias(c) for c in cols],
     )
 
 
 def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every forecast request from the forecast report, or not_found."""
-    reqs = _requests_for(spark, data_dir, "forecast").select("request_id", "product_id")
-    rep = forecast_report(spark, data_dir).withColumn("_hit", F.lit(True))
-    j = reqs.join(rep, "product_id", "left")
-    return j.select(
-        "request_id",
-        "product_id",
-        F.when(F.col("_hit"), "ok").otherwise("not_found").alias("status"),
-        "demand_q10",
-        "demand_q50",
-        "demand_q90",
-        "interval_width",
+    return _answers_for(spark, data_dir, "forecast").select(
+        "request_id", "product_id", "status", "demand_q10", "demand_q50", "demand_q90", "interval_width"
     )
 
 
 def segment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every segment request from the segment report, or not_found."""
-    reqs = _requests_for(spark, data_dir, "segment").select("request_id", "product_id")
-    rep = (
-        Tables(spark, data_dir)
-        .latest_features.select(
-            F.col("product_id").cast("bigint").alias("product_id"),
-            "abc_class",
-            "xyz_class",
-            "abc_xyz_class",
-            "demand_cov",
-        )
-        .withColumn("_hit", F.lit(True))
-    )
-    j = reqs.join(rep, "product_id", "left")
-    return j.select(
-        "request_id",
-        "product_id",
-        F.when(F.col("_hit"), "ok").otherwise("not_found").alias("status"),
-        "abc_class",
-        "xyz_class",
-        "abc_xyz_class",
-        "demand_cov",
+    return _answers_for(spark, data_dir, "segment").select(
+        "request_id", "product_id", "status", "abc_class", "xyz_class", "abc_xyz_class", "demand_cov"
     )
 
 
 def elasticity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every elasticity request from the stored elasticity results."""
-    reqs = _requests_for(spark, data_dir, "elasticity").select("request_id", "category_id")
-    summary = elasticity_summary(spark, data_dir).select(
-        F.col("l1_category_id").alias("category_id"),
-        F.col("price_elasticity").alias("elasticity"),
-        F.lit(True).alias("_hit"),
-    )
-    j = reqs.join(summary, "category_id", "left")
-    return j.select(
-        "request_id",
-        "category_id",
-        F.when(F.col("_hit"), "ok").otherwise("not_found").alias("status"),
-        "elasticity",
+    return _answers_for(spark, data_dir, "elasticity").select(
+        "request_id", "category_id", "status", "elasticity"
     )
