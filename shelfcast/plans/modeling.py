@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import accuracy_aggs
-from shelfcast.operators import boosting, elasticity, forecasting, policy
+from shelfcast.operators import boosting, elasticity, forecasting, policy, selection
 from shelfcast.operators.boosting import BoostSettings
 from shelfcast.operators.forecasting import FORECAST_FEATURES, TARGET
 from shelfcast.plans.build import Tables
@@ -392,3 +392,63 @@ def elasticity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answers_for(spark, data_dir, "elasticity").select(
         "request_id", "category_id", "status", "elasticity"
     )
+
+
+# model comparison
+
+_accuracy_cache: dict[tuple, DataFrame] = {}
+
+
+def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.with_split(Tables(spark, data_dir).ml_features)
+
+
+def scale_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-fitted z-scores of nine numeric features and the training
+    levels of six categorical features per feature row."""
+    return selection.scale_and_encode(_split_features(spark, data_dir))
+
+
+def _model_accuracy(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Train and test accuracy of one comparison model, fitted once per
+    process and data folder; the small result is kept as a local table."""
+    key = (data_dir, name)
+    with _lock:
+        cached = _accuracy_cache.get(key)
+    if cached is not None:
+        return cached
+    split = _split_features(spark, data_dir).checkpoint()
+    fit = {
+        "ridge": selection.ridge_predictions,
+        "random_forest": selection.random_forest_predictions,
+        "gbt": selection.gbt_predictions,
+    }[name]
+    rows = selection.split_accuracy(fit(split), name).collect()
+    result = spark.createDataFrame(rows, "model string, split string, n_rows bigint, mae double, rmse double, mape double")
+    with _lock:
+        _accuracy_cache[key] = result
+    return result
+
+
+def ridge_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge model on scaled and encoded features: train and test accuracy."""
+    return _model_accuracy(spark, data_dir, "ridge")
+
+
+def random_forest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest on fifteen unscaled features: train and test accuracy."""
+    return _model_accuracy(spark, data_dir, "random_forest")
+
+
+def gbt_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared-loss boosted trees on fifteen features: train and test accuracy."""
+    return _model_accuracy(spark, data_dir, "gbt")
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge, random forest and boosted trees side by side (train and real
+    test accuracy)."""
+    # The three fits are independent; Spark runs their jobs side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = list(pool.map(lambda n: _model_accuracy(spark, data_dir, n), ["ridge", "random_forest", "gbt"]))
+    return selection.compare(parts)
