@@ -1,9 +1,11 @@
 """The table graph of one refresh, built lazily from a raw-data folder.
 
-``Tables(spark, data_dir)`` exposes every derived table as a property. Each
-property is a DataFrame whose plan starts at the raw Parquet scans; nothing
-runs until an action or a write. Shared subplans (the cleaned lines, the
-daily facts) appear once per plan and Spark reuses their shuffle output.
+``Tables(spark, data_dir)`` exposes every derived table as a property; a
+property is built on first use. Plans start at the raw Parquet scans. The
+daily facts and the feature table each feed several consumers that read
+different columns of them (so Spark cannot share one exchange between
+them); they are therefore materialised once with ``checkpoint()`` in the
+session's shared checkpoint folder, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ class Tables:
     # core
     @cached_property
     def sales_daily(self) -> DataFrame:
-        return daily.sales_daily(self.sales_cleaned)
+        return daily.sales_daily(self.sales_cleaned).checkpoint()
 
     @cached_property
     def sales_daily_city(self) -> DataFrame:
@@ -75,7 +77,7 @@ class Tables:
 
     @cached_property
     def ml_features(self) -> DataFrame:
-        return features.ml_features(self.sales_daily, self.products, self.abc_xyz)
+        return features.ml_features(self.sales_daily, self.products, self.abc_xyz).checkpoint()
 
     @cached_property
     def latest_features(self) -> DataFrame:

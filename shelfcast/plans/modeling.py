@@ -452,3 +452,13 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=3) as pool:
         parts = list(pool.map(lambda n: _model_accuracy(spark, data_dir, n), ["ridge", "random_forest", "gbt"]))
     return selection.compare(parts)
+
+
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, n_iter: int = 15, seed: int = 42, grid: dict | None = None
+) -> DataFrame:
+    """Randomised search over boosted-tree settings scored on the expanding
+    time folds, with the best setting refit and scored on the holdout."""
+    split = _split_features(spark, data_dir).checkpoint()
+    folds = forecasting.time_series_folds(split).checkpoint()
+    return selection.hyperparameter_search(split, folds, n_iter=n_iter, seed=seed, grid=grid)
