@@ -2,20 +2,33 @@
 
 ``Tables(spark, data_dir)`` exposes every derived table as a property; a
 property is built on first use. Plans start at the raw Parquet scans. The
-daily facts and the feature table each feed several consumers that read
-different columns of them (so Spark cannot share one exchange between
-them); they are therefore materialised once with ``checkpoint()`` in the
-session's shared checkpoint folder, which also cuts their lineage.
+feature table reads the daily facts three times (window features, product
+dimension, segments), each time with different columns, so Spark cannot
+share one exchange between them; on that path the daily facts are written
+once as a Parquet table in the session's shared folder and read back, and
+so is the feature table, which most model jobs read several times. Queries
+that read the daily facts once use the plain plan.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, daily, features, segments
 from shelfcast.sources import tables
+from shelfcast.sources.layers import run_root
+
+
+def materialise(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared run folder (a fresh
+    folder per call) and return the stored table."""
+    path = posixpath.join(run_root(spark, data_dir), "materialised", uuid.uuid4().hex, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class Tables:
@@ -48,7 +61,12 @@ class Tables:
     # core
     @cached_property
     def sales_daily(self) -> DataFrame:
-        return daily.sales_daily(self.sales_cleaned).checkpoint()
+        return daily.sales_daily(self.sales_cleaned)
+
+    @cached_property
+    def shared_daily(self) -> DataFrame:
+        """sales_daily written once for consumers that read it repeatedly."""
+        return materialise(self.spark, self.sales_daily, self.data_dir, "sales_daily")
 
     @cached_property
     def sales_daily_city(self) -> DataFrame:
@@ -77,7 +95,11 @@ class Tables:
 
     @cached_property
     def ml_features(self) -> DataFrame:
-        return features.ml_features(self.sales_daily, self.products, self.abc_xyz).checkpoint()
+        d = self.shared_daily
+        built = features.ml_features(
+            d, daily.product_dimension(self.products_cleaned, d), segments.abc_xyz(d)
+        )
+        return materialise(self.spark, built, self.data_dir, "ml_features")
 
     @cached_property
     def latest_features(self) -> DataFrame:

@@ -67,6 +67,16 @@ def _train_rows(split_features: DataFrame, role: str = "train") -> DataFrame:
 
 # demand models
 
+def _fingerprint(spark: SparkSession, data_dir: str, what: str) -> str:
+    """Inputs and settings a stored model was trained from."""
+    from shelfcast.sources.tables import table_path
+
+    files = layers.input_fingerprint(
+        spark, [table_path(data_dir, "product_catalog"), table_path(data_dir, "order_lines")]
+    )
+    return f"{what}|{files}"
+
+
 def train_demand_models(
     spark: SparkSession, data_dir: str, settings: BoostSettings | None = None
 ) -> tuple[dict, DataFrame]:
@@ -77,23 +87,29 @@ def train_demand_models(
     models = boosting.fit_quantile_models(
         _train_rows(split), FORECAST_FEATURES, "label", DEMAND_ALPHAS, s
     )
-    boosting.save_models(spark, models, _models_dir(spark, data_dir, "demand"))
+    path = _models_dir(spark, data_dir, "demand")
+    boosting.save_models(spark, models, path)
+    layers.write_marker(spark, f"{path}/trained_from", _fingerprint(spark, data_dir, repr(s)))
     with _lock:
-        _trained[(data_dir, "demand", repr(s))] = _models_dir(spark, data_dir, "demand")
+        _trained[(data_dir, "demand", repr(s))] = path
     return models, split
 
 
 def stored_demand_models(
     spark: SparkSession, data_dir: str, settings: BoostSettings | None = None
 ) -> dict:
-    """Load the stored demand models, training them first if this process
-    has not trained them for ``data_dir``."""
+    """Load the stored demand models. They are trained first unless models
+    stored for ``data_dir`` were trained from the same input files with the
+    same settings."""
     s = settings or DEMAND_SETTINGS
+    path = _models_dir(spark, data_dir, "demand")
     with _lock:
         ready = (data_dir, "demand", repr(s)) in _trained
     if not ready:
-        train_demand_models(spark, data_dir, s)
-    return boosting.load_models(spark, _models_dir(spark, data_dir, "demand"), DEMAND_ALPHAS)
+        stored = layers.read_marker(spark, f"{path}/trained_from")
+        if stored != _fingerprint(spark, data_dir, repr(s)):
+            train_demand_models(spark, data_dir, s)
+    return boosting.load_models(spark, path, DEMAND_ALPHAS)
 
 
 def _score(df: DataFrame, models: dict, floor: bool) -> DataFrame:
@@ -109,12 +125,8 @@ def demand_model_training(
     spark: SparkSession, data_dir: str, settings: BoostSettings | None = None
 ) -> DataFrame:
     """Train the three quantile demand models, save them, and report the
-    median model's holdout accuracy and the q10-q90 holdout coverage.
-
-    Models this process already trained and stored for ``data_dir`` with the
-    same settings are reused rather than fitted again."""
-    models = stored_demand_models(spark, data_dir, settings)
-    split = forecasting.with_split(Tables(spark, data_dir).ml_features)
+    median model's holdout accuracy and the q10-q90 holdout coverage."""
+    models, split = train_demand_models(spark, data_dir, settings)
     test = _score(split.where(F.col("split") == "test"), models, floor=False)
     inside = (F.col(TARGET) >= F.col("demand_q10")) & (F.col(TARGET) <= F.col("demand_q90"))
     report = test.agg(
@@ -230,17 +242,22 @@ def train_elasticity(spark: SparkSession, data_dir: str) -> str:
         _reports_dir(spark, data_dir, "elasticity_summary"),
         order_by=["price_elasticity", "l1_category_id"],
     )
+    layers.write_marker(spark, f"{path}_trained_from", _fingerprint(spark, data_dir, "elasticity"))
     with _lock:
         _trained[(data_dir, "elasticity")] = path
     return path
 
 
 def stored_elasticity_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored category regressions, fitted first unless the stored ones come
+    from the same input files."""
+    path = _models_dir(spark, data_dir, "elasticity")
     with _lock:
         ready = (data_dir, "elasticity") in _trained
     if not ready:
-        train_elasticity(spark, data_dir)
-    path = _models_dir(spark, data_dir, "elasticity")
+        stored = layers.read_marker(spark, f"{path}_trained_from")
+        if stored != _fingerprint(spark, data_dir, "elasticity"):
+            train_elasticity(spark, data_dir)
     if not layers.table_exists(spark, path):
         raise FileNotFoundError(f"no stored elasticity models at {path}")
     return spark.read.parquet(path)

@@ -54,3 +54,35 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS")))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files below ``paths`` (name, size, modification
+    time), read from file-system metadata only; it changes when an input is
+    rewritten."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        if not fs.exists(jpath):
+            entries.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(jpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Store a one-line marker file next to stored results."""
+    spark.createDataFrame([(text,)], "marker string").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    if not table_exists(spark, path):
+        return None
+    rows = spark.read.parquet(path).collect()
+    return rows[0]["marker"] if rows else None
