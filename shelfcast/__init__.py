@@ -14,7 +14,7 @@ Subpackages:
   rules, policy arithmetic, accuracy metrics).
 - ``operators``: the table-level transformations.
 - ``plans``: jobs that read the raw tables from a folder and compose
-  operators into the published queries and layer builds.
+  operators into the library's queries and layer builds.
 - ``streaming``: Structured Streaming versions of the daily sales table
   and of the lookup request log.
 """

@@ -56,7 +56,7 @@ NODE_SCHEMA = T.StructType(
 
 @dataclass
 class BoostSettings:
-    """Boosting settings. The defaults are the published demand-model
+    """Boosting settings. The defaults are the full demand-model
     settings: 300 trees, rate 0.03, depth 10, 20 rows per leaf, 70% of the
     features per tree, all rows, seed 42."""
 

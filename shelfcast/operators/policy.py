@@ -88,7 +88,7 @@ def apply_policy(
 
 
 def advice_rows(policy_rows: DataFrame) -> DataFrame:
-    """The published advice row: stock figures rounded up, demands rounded to
+    """The advice row as reported: stock figures rounded up, demands rounded to
     2 places, elasticity as fitted (already rounded to 4 places)."""
     return policy_rows.select(
         "product_id",

@@ -1,13 +1,13 @@
 """The table graph of one refresh, built lazily from a raw-data folder.
 
 ``Tables(spark, data_dir)`` exposes every derived table as a property; a
-property is built on first use. Plans start at the raw Parquet scans. The
-feature table reads the daily facts three times (window features, product
-dimension, segments), each time with different columns, so Spark cannot
-share one exchange between them; on that path the daily facts are written
-once as a Parquet table in the session's shared folder and read back, and
-so is the feature table, which most model jobs read several times. Queries
-that read the daily facts once use the plain plan.
+property is built on first use. Plans start at the raw Parquet scans; where
+several branches need the daily facts with different columns, column
+pruning gives each branch a lighter aggregate (only the window branch
+computes the distinct counts). The feature table is read several times by
+most model jobs, so it is written once as a Parquet table in the session's
+shared folder and read back, which also cuts its lineage. The layer jobs in
+``shelfcast.plans.layers`` write every table instead.
 """
 
 from __future__ import annotations
@@ -63,10 +63,6 @@ class Tables:
     def sales_daily(self) -> DataFrame:
         return daily.sales_daily(self.sales_cleaned)
 
-    @cached_property
-    def shared_daily(self) -> DataFrame:
-        """sales_daily written once for consumers that read it repeatedly."""
-        return materialise(self.spark, self.sales_daily, self.data_dir, "sales_daily")
 
     @cached_property
     def sales_daily_city(self) -> DataFrame:
@@ -95,10 +91,7 @@ class Tables:
 
     @cached_property
     def ml_features(self) -> DataFrame:
-        d = self.shared_daily
-        built = features.ml_features(
-            d, daily.product_dimension(self.products_cleaned, d), segments.abc_xyz(d)
-        )
+        built = features.ml_features(self.sales_daily, self.products, self.abc_xyz)
         return materialise(self.spark, built, self.data_dir, "ml_features")
 
     @cached_property

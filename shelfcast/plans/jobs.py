@@ -1,7 +1,7 @@
 """Query jobs: each reads the raw tables from ``data_dir`` and returns one
 result DataFrame. The signature is ``job(spark, data_dir) -> DataFrame``.
 
-These are the published queries of the library; a scheduler or notebook
+These are the library's queries; a scheduler or notebook
 calls them by name, and ``.write`` or an action runs them.
 """
 

@@ -26,13 +26,13 @@ from shelfcast.streaming.request_answers import Lookups, answer
 
 DEMAND_ALPHAS = [0.1, 0.5, 0.9]
 
-# The published demand-model settings (300 trees of depth 10 per quantile).
-REFERENCE_DEMAND_SETTINGS = BoostSettings()
+# The full demand-model settings (300 trees of depth 10 per quantile).
+FULL_DEMAND_SETTINGS = BoostSettings()
 
 # Compact settings the jobs use by default: fewer, shallower trees with a
 # larger step. On one machine each MLlib tree costs about a second of job
-# scheduling whatever the data size, so the published 3 x 300 trees take
-# many minutes; pass REFERENCE_DEMAND_SETTINGS to reproduce them.
+# scheduling whatever the data size, so the full 3 x 300 trees take
+# many minutes; pass FULL_DEMAND_SETTINGS to reproduce them.
 DEMAND_SETTINGS = BoostSettings(
     n_trees=25,
     learning_rate=0.2,
