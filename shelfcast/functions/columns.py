@@ -62,8 +62,3 @@ def elasticity_label(e: str | Column) -> Column:
         .when(v > -1, "moderate")
         .otherwise("elastic")
     )
-
-
-def nan_to_null(c: str | Column) -> Column:
-    v = col(c)
-    return F.when(F.isnan(v), None).otherwise(v)

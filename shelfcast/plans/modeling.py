@@ -335,26 +335,50 @@ def replenishment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # lookup request log
 
-def request_lookups(spark: SparkSession, data_dir: str, materialise: bool = False) -> Lookups:
+_LOOKUP_SCHEMAS = {
+    "forecasts": "product_id int, interval_width double, demand_q10 double, demand_q50 double, demand_q90 double",
+    "segments": "product_id int, abc_class string, xyz_class string, abc_xyz_class string, demand_cov double",
+    "elasticities": "category_id int, elasticity double",
+    "advice": "product_id int, prediction_date date, q10 double, q50 double, q90 double, elasticity double, abc_xyz string",
+}
+
+_ROUTE_LOOKUPS = {
+    "forecast": {"forecasts"},
+    "segment": {"segments"},
+    "elasticity": {"elasticities"},
+    "recommendation": {"advice"},
+}
+
+
+def request_lookups(
+    spark: SparkSession, data_dir: str, routes: list[str] | None = None, materialise: bool = False
+) -> Lookups:
     """Product- and category-keyed answer tables from the current tables and
-    stored models. With ``materialise`` they are written below the run
-    folder and read back, so a stream joins plain Parquet scans."""
-    latest = Tables(spark, data_dir).latest_features
-    lk = Lookups(
-        forecasts=forecast_report(spark, data_dir),
-        segments=latest.select("product_id", "abc_class", "xyz_class", "abc_xyz_class", "demand_cov"),
-        elasticities=elasticity_summary(spark, data_dir).select(
+    stored models, built only for ``routes`` (default all); the others are
+    empty. With ``materialise`` they are written below the run folder and
+    read back, so a stream joins plain Parquet scans."""
+    wanted = set().union(*[_ROUTE_LOOKUPS[r] for r in (routes or list(_ROUTE_LOOKUPS))])
+    builders = {
+        "forecasts": lambda: forecast_report(spark, data_dir),
+        "segments": lambda: Tables(spark, data_dir).latest_features.select(
+            "product_id", "abc_class", "xyz_class", "abc_xyz_class", "demand_cov"
+        ),
+        "elasticities": lambda: elasticity_summary(spark, data_dir).select(
             F.col("l1_category_id").alias("category_id"), F.col("price_elasticity").alias("elasticity")
         ),
-        advice=_advice_inputs(spark, data_dir),
-    )
-    if not materialise:
-        return lk
+        "advice": lambda: _advice_inputs(spark, data_dir),
+    }
     root = posixpath.join(layers.run_root(spark, data_dir), "lookups")
     out = {}
-    for name in ("forecasts", "segments", "elasticities", "advice"):
-        layers.write_table(getattr(lk, name), root, name)
-        out[name] = layers.read_table(spark, root, name)
+    for name, build in builders.items():
+        if name not in wanted:
+            out[name] = spark.createDataFrame([], _LOOKUP_SCHEMAS[name])
+            continue
+        df = build()
+        if materialise:
+            layers.write_table(df, root, name)
+            df = layers.read_table(spark, root, name)
+        out[name] = df
     return Lookups(**out)
 
 
@@ -366,7 +390,7 @@ def _answers_for(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
         .requests.where(F.col("route") == route)
         .dropDuplicates(["request_id"])
     )
-    return answer(reqs, request_lookups(spark, data_dir))
+    return answer(reqs, request_lookups(spark, data_dir, routes=[route]))
 
 
 def recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
