@@ -32,9 +32,10 @@ def local_session(
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    # A checkpoint folder already named by the platform wins; ``checkpoint_dir``
+    # only fills the gap.
     if checkpoint_dir and not (
         spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     ):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
