@@ -9,17 +9,36 @@ from shelfcast.functions.columns import abc_label, xyz_label
 from shelfcast.operators.daily import revenue_term
 
 
+def exact_sample_std(n: str, s1: str, s2: str):
+    """Sample standard deviation from a count and exact sums of the values
+    and of their squares: (n * s2 - s1^2) is computed exactly, so the result
+    does not depend on the order rows were added in. NULL below 2 rows."""
+    num = F.col(n).cast("decimal(38,0)") * F.col(s2) - F.col(s1) * F.col(s1)
+    den = F.col(n).cast("double") * (F.col(n).cast("double") - 1.0)
+    return F.when(F.col(n) > 1, F.sqrt(F.greatest(num.cast("double"), F.lit(0.0)) / den))
+
+
 def product_demand_stats(daily: DataFrame) -> DataFrame:
     """Revenue, mean and sample deviation of daily units, and their ratio,
-    per product over its days with sales."""
+    per product over its days with sales.
+
+    Units are integers, so their sums are exact; mean and deviation are
+    derived from those sums and are the same however rows are partitioned
+    (a last-bit difference could otherwise move a product across a class
+    boundary)."""
+    q = F.col("total_quantity").cast("decimal(38,0)")
     stats = daily.groupBy("product_id").agg(
         F.sum(revenue_term()).cast("double").alias("total_revenue"),
-        F.avg("total_quantity").alias("mean_daily_qty"),
-        F.stddev_samp("total_quantity").alias("std_daily_qty"),
-    )
-    return stats.withColumn(
-        "cov", F.try_divide(F.col("std_daily_qty"), F.col("mean_daily_qty"))
+        F.count("total_quantity").alias("_n"),
+        F.sum(q).alias("_s1"),
+        F.sum(q * q).alias("_s2"),
     )
+    return stats.select(
+        "product_id",
+        "total_revenue",
+        F.try_divide(F.col("_s1").cast("double"), F.col("_n").cast("double")).alias("mean_daily_qty"),
+        exact_sample_std("_n", "_s1", "_s2").alias("std_daily_qty"),
+    ).withColumn("cov", F.try_divide(F.col("std_daily_qty"), F.col("mean_daily_qty")))
 
 
 def cumulative_share(
