@@ -23,7 +23,7 @@ from shelfcast.llm.tables import read_documents, stored
 from shelfcast.llm.text_arrays import flat_texts
 
 FEATURES = 1 << 15
-SAMPLE_DOCUMENTS = 12_000
+SAMPLE_DOCUMENTS = 6_000
 UNKNOWN = "und"
 
 _ORDER_FACTORS = [np.uint32(x) for x in (2654435761, 2246822519, 3266489917)]
