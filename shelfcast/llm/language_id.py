@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import read_documents, stored
+from shelfcast.llm.tables import in_small_batches, read_documents, stored
 from shelfcast.llm.text_arrays import flat_texts
 
 FEATURES = 1 << 15
@@ -126,7 +126,7 @@ def train(labelled: DataFrame, features: int = FEATURES, sample_documents: int =
     about ``sample_documents`` whole texts, spread evenly over the languages
     and chosen by a hash of ``doc_id``, which is what the driver holds.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    labelled = in_small_batches(labelled).select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import components
-from shelfcast.llm.tables import read_documents, stored
+from shelfcast.llm.tables import in_small_batches, keyed_texts, read_documents, stored
 from shelfcast.llm.text_arrays import Texts, flat_texts, mix, shingle_sets
 
 WORDS = 5
@@ -164,7 +164,7 @@ def similar_classes(
     columns are ignored.
     """
     length = prefix_length(similarity, trees, recall)
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = keyed_texts(in_small_batches(documents))
 
     @F.arrow_udf("array<long>")
     def keys(texts: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,13 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import keyed_texts, read_documents
+from shelfcast.llm.tables import in_small_batches, keyed_texts, read_documents
 
 LENGTHS = (256, 512, 1024, 2048)
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 16
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -40,25 +42,49 @@ PIECES = (
 )
 
 
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary as bytes. Such a vocabulary writes
+    visible Latin-1 characters as themselves and the other bytes, in order, as
+    the characters from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    values = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    return {bytes(values[c] for c in token): number for token, number in vocabulary.items()}
+
+
 class WordwiseEncoder:
-    """Token ids of whole texts as little-endian 32-bit integers.
+    """Token ids of whole texts as little-endian 32-bit integers, for a
+    byte-level BPE tokenizer whose ids rank its merges.
 
-    A byte-level tokenizer never joins text across a single space that a
-    visible character follows, so texts are cut there and the ids of each
-    space-led word are looked up; only new words reach the tokenizer.
+    Such a tokenizer never joins text across a single space that a visible
+    character follows, so texts are cut there and the ids of each space-led
+    word are looked up; only new words are encoded.
     """
 
     _BREAK = re.compile(r" (?=\S)")
 
     def __init__(self, path: str):
+        import tiktoken
+
+        self._path = path
+        added = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = {t: n for t, n in self._tokenizer.get_vocab(with_added_tokens=False).items() if t not in added}
+        del self._tokenizer
+        self._added = sorted(added)
+        self._words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
+        self._known: dict[str, bytes] = {}
+
+    @cached_property
+    def _tokenizer(self):
+        """Loaded again only for texts that spell an added token."""
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        return Tokenizer.from_file(self._path)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+    def _encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self._words.encode_ordinary(text)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > KNOWN_WORDS:
@@ -73,10 +99,9 @@ class WordwiseEncoder:
                 unseen = set(parts[1:]).difference(known)
             new |= unseen
             cut.append(parts)
-        words = list(new)
-        known.update(zip(words, self._encode([" " + w for w in words])))
-        heads = self._encode([parts[0] for parts in cut])
-        return [head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, cut)]
+        for word in new:
+            known[word] = self._encode(" " + word)
+        return [self._encode(parts[0]) + b"".join(map(known.__getitem__, parts[1:])) for parts in cut]
 
 
 class Packer:
@@ -197,7 +222,7 @@ def pack(
 
     types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     schema = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in PIECES.split(", "))])
-    return keyed_texts(documents).mapInArrow(run, PIECES)
+    return in_small_batches(keyed_texts(documents)).mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import keyed_texts, read_documents
+from shelfcast.llm.tables import in_small_batches, keyed_texts, read_documents
 from shelfcast.llm.text_arrays import find_words, flat_texts, ranges, run_hashes, word_hashes
 
 WINDOW = 13
@@ -179,7 +179,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Repeats within one document stay. ``doc_id`` must identify a text; other
     columns are ignored.
     """
-    texts = keyed_texts(documents)
+    texts = keyed_texts(in_small_batches(documents))
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def cut(column: pa.Array, places: pa.Array) -> pa.Array:

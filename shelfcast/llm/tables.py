@@ -15,6 +15,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+BATCH_ROWS = "1000"
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """Hand texts to Python a thousand at a time. Whole documents are long, and
+    Spark's usual batches would fill much of a small executor."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return documents
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Only the key and the text, whatever else the table carries."""
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

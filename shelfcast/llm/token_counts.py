@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import keyed_texts, read_documents
+from shelfcast.llm.tables import in_small_batches, keyed_texts, read_documents
 
 WORD_START = "▁"
 KNOWN_WORDS = 400_000
@@ -82,7 +82,7 @@ def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
             n_tokens += [sum(map(known.__getitem__, words)) for words in cut]
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())], ["n_words", "n_tokens"])
 
-    return keyed_texts(documents).select("doc_id", count("text").alias("n")).select("doc_id", "n.*")
+    return keyed_texts(in_small_batches(documents)).select("doc_id", count("text").alias("n")).select("doc_id", "n.*")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
