@@ -21,7 +21,7 @@ SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 512
 SHARD_SLOTS = 4096
-GROUP_DOCUMENTS = 1 << 16
+GROUP_DOCUMENTS = 1 << 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 _CELLS = 1024

@@ -30,6 +30,7 @@ LONGEST_PREFIX = 16
 RECALL = 0.999
 TILE_TEXTS = 1024
 TILE_CHARS = 8 << 20
+BLOCK_CHARS = 1 << 20
 
 
 def prefix_length(similarity: float, trees: int, recall: float, longest: int = LONGEST_PREFIX) -> int:
@@ -195,7 +196,7 @@ def similar_classes(
         F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("chars") / TILE_CHARS)).cast("int").alias("tiles")
     )
     chars = candidates.agg(F.sum("chars")).first()[0] or 0
-    blocks = int(chars // TILE_CHARS) + 1
+    blocks = int(chars // BLOCK_CHARS) + 1
     tile = F.pmod(F.xxhash64("rep"), F.col("tiles")).cast("int")
     tiled = candidates.join(sizes, "component").withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     low, high = F.least("tile", "other"), F.greatest("tile", "other")
