@@ -47,7 +47,7 @@ def matched_notices(pages: DataFrame, notices: tuple[tuple[str, str], ...] = NOT
     words = rows.select("*", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("uses"))
     value = F.col("uses") * rarity(F.count("*").over(Window.partitionBy("term")))
     known = words.select("licence", "notice", "term", value.alias("value"), rarity(F.count("*").over(Window.partitionBy("term"))).alias("weight"))
-    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("licence")))
+    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("notice")))
     known = known.withColumn("value", F.col("value") / length)
     by_term = known.groupBy("term").agg(F.first("weight").alias("weight"), F.collect_list(F.struct("licence", "notice", "value")).alias("notices"))
 
