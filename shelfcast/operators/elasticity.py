@@ -102,6 +102,7 @@ def _cross_products(design: DataFrame, min_obs: int) -> DataFrame:
     means = rows.groupBy("l1_category_id").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.avg("target").alias("_m_target"),
+        (F.min("target") == F.max("target")).alias("_constant"),
         *[F.avg(t).alias(f"_m_{t}") for t in ALL_TERMS],
         *[F.max(f"_in_{t}").alias(f"_in_{t}") for t in DOW_TERMS + MONTH_TERMS],
     ).where(F.col("n_obs") >= min_obs)
@@ -128,6 +129,26 @@ def _cross_products(design: DataFrame, min_obs: int) -> DataFrame:
 COEF_SCHEMA = "l1_category_id int, term string, coefficient double, r2 double, n_obs bigint"
 
 
+def _minimum_norm(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
+    """Solve ``xx @ c = xy`` for the shortest ``c``.
+
+    Which directions are collinear is decided on columns of equal length, so
+    a regressor with large values does not push the others below the limit.
+    """
+    length = np.sqrt(np.diag(xx))
+    used = length > 0
+    scale = length[used]
+    vals, vecs = np.linalg.eigh(xx[np.ix_(used, used)] / np.outer(scale, scale))
+    keep = vals > 1e-11 * vals.max(initial=0.0)
+    coef = np.zeros(len(xx))
+    some = vecs[:, keep] @ ((vecs[:, keep].T @ (xy[used] / scale)) / vals[keep]) / scale
+    free = vecs[:, ~keep] / scale[:, None]
+    if free.size:
+        some = some - free @ np.linalg.lstsq(free, some, rcond=None)[0]
+    coef[used] = some
+    return coef
+
+
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
     """Minimum-norm least squares from one category's centred moments
     (one input row per regressor or target index)."""
@@ -141,18 +162,12 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
     ]
     a_xx = xx[np.ix_(active, active)]
     a_xy = xy[active]
-    vals, vecs = np.linalg.eigh(a_xx)
-    top = vals.max() if vals.size else 0.0
-    keep = vals > max(top, 0.0) * 1e-11
-    if keep.any():
-        coef = vecs[:, keep] @ ((vecs[:, keep].T @ a_xy) / vals[keep])
-    else:
-        coef = np.zeros(len(active))
-    sse = max(yy - 2.0 * coef @ a_xy + coef @ a_xx @ coef, 0.0)
-    if yy > 0:
-        r2 = 1.0 - sse / yy
+    if bool(first["_constant"]):
+        # The intercept alone fits a constant target exactly.
+        coef, r2 = np.zeros(len(active)), 1.0
     else:
-        r2 = 1.0 if sse <= 1e-18 else 0.0
+        coef = _minimum_norm(a_xx, a_xy)
+        r2 = 1.0 - max(yy - 2.0 * coef @ a_xy + coef @ a_xx @ coef, 0.0) / yy
     means = np.array([first[f"_m_{ALL_TERMS[i]}"] for i in active], dtype=float)
     intercept = float(first["_m_target"] - coef @ means)
     cat = int(first["l1_category_id"])

@@ -393,12 +393,16 @@ def uniform_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFram
     return df.withColumn("_h", h).orderBy("_h", *key).limit(n).drop("_h")
 
 
-def approx_daily_reach(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct orders and customers per product-day,
-    in fixed memory per group."""
+def approx_daily_reach(sales: DataFrame, log_slots: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct orders and customers per product-day.
+
+    A sketch starts with a few bytes and grows with the distinct values of its
+    group up to about ``2 ** log_slots`` slots; the relative standard error is
+    about ``1.04 / 2 ** (log_slots / 2)``."""
+    reach = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column).cast("long"), log_slots))
     return sales.groupBy("sale_date", "product_id").agg(
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
+        reach("order_id").alias("approx_orders"),
+        reach("customer_key").alias("approx_customers"),
     )
 
 

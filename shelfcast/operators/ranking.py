@@ -1,9 +1,9 @@
-"""Distributed ranks and exact quantiles.
+"""Exact quantiles and value ranges without gathering a column in one task.
 
-A global ``row_number`` or an exact ``percentile`` over a whole column pulls
-every value into one task. Here rows are range-partitioned on the sort key,
-each range is numbered in its own task, and a small table of range counts
-(one row per range and group) turns local numbers into global ranks.
+Rows are dealt to ranges of the value. The number of a row's range is a fixed
+function of its value and a short list of cut points, so every branch of a
+plan, and every retry, deals a row alike. A small table of range totals (one
+row per range and group) turns positions within a range into global ones.
 """
 
 from __future__ import annotations
@@ -12,33 +12,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_within(
-    df: DataFrame, group_cols: list[str], order_col: str, rank_col: str = "_rank"
-) -> DataFrame:
-    """Add the 0-based ascending rank of ``order_col`` within each group
-    (ties broken arbitrarily but consistently) and the group size ``_n``."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in group_cols] + [F.col(order_col)]
-    ranged = df.repartitionByRange(parts, *keys).withColumn("_range", F.spark_partition_id())
-    local_w = Window.partitionBy("_range", *group_cols).orderBy(order_col)
-    ranged = ranged.withColumn("_local", F.row_number().over(local_w) - 1)
-    counts = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per (range, group): small enough to number with a window.
-    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole = Window.partitionBy(*group_cols)
-    offsets = counts.select(
-        "_range",
-        *group_cols,
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(whole).alias("_n"),
-    )
-    out = ranged.join(F.broadcast(offsets), ["_range", *group_cols])
-    return out.withColumn(rank_col, F.col("_offset") + F.col("_local")).drop(
-        "_range", "_local", "_offset"
+def cut_points(df: DataFrame, value: Column, ranges: int) -> list:
+    """At most ``ranges - 1`` values of ``value`` that cut it into ranges of
+    about equally many rows."""
+    shares = [k / ranges for k in range(1, ranges)]
+    found = df.agg(F.percentile_approx(value, shares, 100 * ranges)).first()[0] if shares else None
+    return sorted(set(found or []))
+
+
+def range_number(value: Column, cuts: list) -> Column:
+    """How many of the sorted ``cuts`` are not above ``value``, by bisection;
+    -1 for NULL."""
+    if not cuts:
+        return F.when(value.isNull(), -1).otherwise(0)
+    table = F.array(*[F.lit(c) for c in cuts])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    found = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda low, step: F.when(F.try_element_at(table, low + step) <= value, low + step).otherwise(low),
     )
+    return F.when(value.isNull(), -1).otherwise(found)
 
 
 def exact_quantiles(
@@ -46,28 +40,50 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles at position p x (n-1) of the sorted
     non-NULL values of each group (0-based), as ``(groups..., probability,
-    value)`` rows."""
-    vals = df.where(F.col(value_col).isNotNull()).select(
-        *group_cols, F.col(value_col).cast("double").alias("_v")
+    value)`` rows.
+
+    Equal values are counted before anything is sorted, so a value that most
+    rows have stays one row."""
+    spark = df.sparkSession
+    counted = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = ranked_within(vals, group_cols, "_v")
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    # Each row is needed only by the probabilities whose two neighbours it is.
-    pos = F.col("probability") * (F.col("_n") - 1)
-    wanted = (
-        ranked.withColumn("probability", F.explode(probs_col))
-        .where((F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos)))
+    cuts = cut_points(counted, F.col("_v"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = counted.withColumn("_range", range_number(F.col("_v"), cuts))
+    totals = ranged.groupBy(*group_cols, "_range").agg(F.sum("_c").alias("_total"))
+    whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(1))
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_range",
+        *group_cols,
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(whole).alias("_n"),
     )
-    picked = wanted.groupBy(*group_cols, "probability").agg(
-        F.min_by("_v", "_rank").alias("_lo"),
-        F.max_by("_v", "_rank").alias("_hi"),
-        F.first("_n").alias("_n"),
+    upto = Window.partitionBy("_range", *group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.withColumn("_upto", F.sum("_c").over(upto)).join(offsets, ["_range", *group_cols])
+    last = F.col("_offset") + F.col("_upto") - 1
+    first = last - F.col("_c") + 1
+    pos = F.col("probability") * (F.col("_n") - 1)
+    # A value is needed only by the probabilities between whose neighbours it lies.
+    picked = (
+        placed.withColumn("probability", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .select(
+            *group_cols,
+            "probability",
+            (pos - F.floor(pos)).alias("_frac"),
+            F.when(F.floor(pos).between(first, last), F.col("_v")).alias("_lo"),
+            F.when(F.ceil(pos).between(first, last), F.col("_v")).alias("_hi"),
+        )
+        .where("_lo is not null or _hi is not null")
+        .groupBy(*group_cols, "probability")
+        .agg(F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.max("_frac").alias("_frac"))
     )
-    frac = pos - F.floor(pos)
     return picked.select(
         *group_cols,
         "probability",
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"),
+        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("value"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import abc_label, xyz_label
 from shelfcast.operators.daily import revenue_term
+from shelfcast.operators.ranking import cut_points, range_number
 
 
 def exact_sample_std(n: str, s1: str, s2: str):
@@ -50,27 +51,25 @@ def cumulative_share(
     """Running share of ``value`` in descending order (ties by ``key``),
     this row included, over the grand total.
 
-    A global running sum would pull every row into one task. Instead the
-    rows are range-partitioned on the sort order, each range gets a running
-    sum in its own task, and the small table of range totals (one row per
-    range) supplies the offset of each range. Sums are exact decimals, so
-    the result does not depend on where the ranges fall.
+    A global running sum would pull every row into one task. Instead rows are
+    dealt to ranges of the value, each range gets a running sum in its own
+    task, and the small table of range totals (one row per range) supplies
+    the offset of each range. Sums are exact decimals, so the result does not
+    depend on where the ranges fall.
     """
     spark = stats.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    exact = F.col(value).cast("decimal(38,12)")
-    ranged = (
-        stats.withColumn("_v", exact)
-        .repartitionByRange(n, F.col("_v").desc_nulls_last(), F.col(key).asc())
-        .withColumn("_bucket", F.spark_partition_id())
+    size = F.col(value).cast("double")
+    ranged = stats.withColumn("_v", F.col(value).cast("decimal(38,12)")).withColumn(
+        "_bucket", range_number(size, cut_points(stats, size, n))
     )
     in_bucket = Window.partitionBy("_bucket").orderBy(
         F.col("_v").desc_nulls_last(), F.col(key).asc()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_run", F.sum("_v").over(in_bucket))
     totals = ranged.groupBy("_bucket").agg(F.sum("_v").alias("_bucket_total"))
+    ranged = ranged.withColumn("_run", F.sum("_v").over(in_bucket))
     # One row per range: a tiny table whose prefix sums give each range's offset.
-    prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = Window.partitionBy(F.lit(1)).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     grand = Window.partitionBy(F.lit(1))
     offsets = totals.select(
         "_bucket",

@@ -1,43 +1,16 @@
--- needs: sales_daily, product_dimension, abc_xyz
-SELECT
-    l.sale_date, l.product_id, l.total_quantity, l.product_avg_qty, l.avg_selling_price,
-    l.total_discount, l.avg_landing_cost, l.avg_margin_pct, l.has_discount, l.discount_rate,
-    l.num_orders, l.num_cities, l.day_of_week, l.month, l.year, l.day_of_year,
-    l.week_of_year, l.is_weekend, l.qty_lag1, l.qty_lag7, l.qty_lag14, l.qty_lag28,
-    l.price_lag1, l.price_lag7, l.discount_lag1, l.discount_rate_lag1,
-    l.rolling_mean_7, l.rolling_mean_14, l.rolling_mean_30, l.rolling_std_7,
-    l.rolling_std_30, l.rolling_max_30, l.price_change_pct,
-    p.l0_category_id, p.l1_category_id, p.l2_category_id, p.brand_name,
-    CAST(l.sale_date - p.first_sale_date AS INTEGER) AS product_age_days,
-    az.abc_class, az.xyz_class, az.abc_xyz_class, az.cov AS demand_cov
-FROM (
-    SELECT sd.*,
-        coalesce(avg(total_quantity) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-            AS product_avg_qty,
-        CAST(dayofweek(sale_date) AS INTEGER) AS day_of_week,
-        CAST(month(sale_date) AS INTEGER) AS month,
-        CAST(year(sale_date) AS INTEGER) AS year,
-        CAST(dayofyear(sale_date) AS INTEGER) AS day_of_year,
-        CAST(weekofyear(sale_date) AS INTEGER) AS week_of_year,
-        CASE WHEN dayofweek(sale_date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
-        CAST(coalesce(lag(total_quantity, 1) OVER w, 0) AS BIGINT) AS qty_lag1,
-        CAST(coalesce(lag(total_quantity, 7) OVER w, 0) AS BIGINT) AS qty_lag7,
-        CAST(coalesce(lag(total_quantity, 14) OVER w, 0) AS BIGINT) AS qty_lag14,
-        CAST(coalesce(lag(total_quantity, 28) OVER w, 0) AS BIGINT) AS qty_lag28,
-        coalesce(lag(avg_selling_price, 1) OVER w, 0) AS price_lag1,
-        coalesce(lag(avg_selling_price, 7) OVER w, 0) AS price_lag7,
-        CAST(coalesce(lag(has_discount, 1) OVER w, 0) AS INTEGER) AS discount_lag1,
-        coalesce(lag(discount_rate, 1) OVER w, 0) AS discount_rate_lag1,
-        coalesce(avg(total_quantity) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING), 0) AS rolling_mean_7,
-        coalesce(avg(total_quantity) OVER (w ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING), 0) AS rolling_mean_14,
-        coalesce(avg(total_quantity) OVER (w ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING), 0) AS rolling_mean_30,
-        coalesce(stddev_samp(total_quantity) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING), 0) AS rolling_std_7,
-        coalesce(stddev_samp(total_quantity) OVER (w ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING), 0) AS rolling_std_30,
-        CAST(coalesce(max(total_quantity) OVER (w ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS rolling_max_30,
-        (avg_selling_price - lag(avg_selling_price, 1) OVER w)
-            / nullif(lag(avg_selling_price, 1) OVER w, 0) AS price_change_pct
-    FROM sales_daily sd
-    WINDOW w AS (PARTITION BY product_id ORDER BY sale_date)
-) l
-JOIN product_dimension p USING (product_id)
-JOIN abc_xyz az USING (product_id)
+-- needs: sales_daily, expanding_mean, calendar_features, lag_features, rolling_features, price_change_pct, clean_products, abc_xyz
+SELECT sale_date, product_id, total_quantity, product_avg_qty, avg_selling_price,
+    total_discount, avg_landing_cost, avg_margin_pct, has_discount, discount_rate, num_orders, num_cities,
+    c.* EXCLUDE (sale_date, product_id), l.* EXCLUDE (sale_date, product_id), r.* EXCLUDE (sale_date, product_id),
+    price_change_pct, l0_category_id, l1_category_id, l2_category_id, brand_name,
+    CAST(sale_date - (SELECT min(e.sale_date) FROM sales_daily e WHERE e.product_id = d.product_id) AS INTEGER)
+        AS product_age_days,
+    abc_class, xyz_class, abc_xyz_class, cov AS demand_cov
+FROM sales_daily d
+JOIN expanding_mean USING (sale_date, product_id)
+JOIN calendar_features c USING (sale_date, product_id)
+JOIN lag_features l USING (sale_date, product_id)
+JOIN rolling_features r USING (sale_date, product_id)
+JOIN price_change_pct USING (sale_date, product_id)
+JOIN clean_products USING (product_id)
+JOIN abc_xyz USING (product_id)

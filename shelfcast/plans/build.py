@@ -4,9 +4,9 @@
 property is built on first use. Plans start at the raw Parquet scans; where
 several branches need the daily facts with different columns, column
 pruning gives each branch a lighter aggregate (only the window branch
-computes the distinct counts). The feature table is read several times by
-most model jobs, so it is written once as a Parquet table in the session's
-shared folder and read back, which also cuts its lineage. The layer jobs in
+computes the distinct counts). Training jobs read the feature table many
+times; for them it is written once as a Parquet table in the session's shared
+folder and read back, which also cuts its lineage. The layer jobs in
 ``shelfcast.plans.layers`` write every table instead.
 """
 
@@ -63,7 +63,6 @@ class Tables:
     def sales_daily(self) -> DataFrame:
         return daily.sales_daily(self.sales_cleaned)
 
-
     @cached_property
     def sales_daily_city(self) -> DataFrame:
         return daily.sales_daily_city(self.sales_cleaned)
@@ -91,8 +90,12 @@ class Tables:
 
     @cached_property
     def ml_features(self) -> DataFrame:
-        built = features.ml_features(self.sales_daily, self.products, self.abc_xyz)
-        return materialise(self.spark, built, self.data_dir, "ml_features")
+        return features.ml_features(self.sales_daily, self.products, self.abc_xyz)
+
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The feature table, written once for jobs that read it many times."""
+        return materialise(self.spark, self.ml_features, self.data_dir, "ml_features")
 
     @cached_property
     def latest_features(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, features, forecasting, profiling, segments
-from shelfcast.plans.build import Tables
+from shelfcast.plans.build import Tables, materialise
 
 
 # staging and data quality
@@ -32,8 +32,10 @@ def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines dropped by staging, each with the first failing rule."""
-    return cleaning.rejected_sales_lines(Tables(spark, data_dir).raw_sales)
+    """Write the order lines that staging drops, each with the first failing
+    rule, to the table of that name and return what was written."""
+    rejected = cleaning.rejected_sales_lines(Tables(spark, data_dir).raw_sales)
+    return materialise(spark, rejected, data_dir, "rejected_sales_lines")
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:

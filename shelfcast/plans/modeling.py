@@ -10,7 +10,6 @@ folder is reused instead of trained again.
 from __future__ import annotations
 
 import posixpath
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +43,6 @@ DEMAND_SETTINGS = BoostSettings(
     checkpoint_every=5,
 )
 
-_lock = threading.Lock()
-_trained: dict[tuple, str] = {}
 
 
 def _models_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -83,15 +80,13 @@ def train_demand_models(
     """Fit the three quantile models on the rows on or before the cut-off,
     store them, and return them with the split feature table."""
     s = settings or DEMAND_SETTINGS
-    split = forecasting.with_split(Tables(spark, data_dir).ml_features)
+    split = forecasting.with_split(Tables(spark, data_dir).stored_features)
     models = boosting.fit_quantile_models(
         _train_rows(split), FORECAST_FEATURES, "label", DEMAND_ALPHAS, s
     )
     path = _models_dir(spark, data_dir, "demand")
     boosting.save_models(spark, models, path)
     layers.write_marker(spark, f"{path}/trained_from", _fingerprint(spark, data_dir, repr(s)))
-    with _lock:
-        _trained[(data_dir, "demand", repr(s))] = path
     return models, split
 
 
@@ -103,12 +98,9 @@ def stored_demand_models(
     same settings."""
     s = settings or DEMAND_SETTINGS
     path = _models_dir(spark, data_dir, "demand")
-    with _lock:
-        ready = (data_dir, "demand", repr(s)) in _trained
-    if not ready:
-        stored = layers.read_marker(spark, f"{path}/trained_from")
-        if stored != _fingerprint(spark, data_dir, repr(s)):
-            train_demand_models(spark, data_dir, s)
+    stored = layers.read_marker(spark, f"{path}/trained_from")
+    if stored != _fingerprint(spark, data_dir, repr(s)):
+        train_demand_models(spark, data_dir, s)
     return boosting.load_models(spark, path, DEMAND_ALPHAS)
 
 
@@ -190,7 +182,7 @@ def rolling_origin_backtest(
 ) -> DataFrame:
     """Refit the median model on each expanding fold and score its test dates."""
     s = settings or DEMAND_SETTINGS
-    split = forecasting.with_split(Tables(spark, data_dir).ml_features)
+    split = forecasting.with_split(Tables(spark, data_dir).stored_features)
     folds = forecasting.time_series_folds(split).checkpoint()
     rows = _train_rows(split.withColumn("split", F.lit("train")))
     def one_fold(k: int) -> DataFrame:
@@ -232,7 +224,7 @@ def elasticity_design(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_elasticity(spark: SparkSession, data_dir: str) -> str:
     """Fit and store all category regressions; returns the model folder."""
-    design = elasticity.elasticity_design(Tables(spark, data_dir).ml_features)
+    design = elasticity.elasticity_design(Tables(spark, data_dir).stored_features)
     fits = elasticity.fit_categories(design)
     path = _models_dir(spark, data_dir, "elasticity")
     fits.write.mode("overwrite").parquet(path)
@@ -243,8 +235,6 @@ def train_elasticity(spark: SparkSession, data_dir: str) -> str:
         order_by=["price_elasticity", "l1_category_id"],
     )
     layers.write_marker(spark, f"{path}_trained_from", _fingerprint(spark, data_dir, "elasticity"))
-    with _lock:
-        _trained[(data_dir, "elasticity")] = path
     return path
 
 
@@ -252,12 +242,9 @@ def stored_elasticity_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category regressions, fitted first unless the stored ones come
     from the same input files."""
     path = _models_dir(spark, data_dir, "elasticity")
-    with _lock:
-        ready = (data_dir, "elasticity") in _trained
-    if not ready:
-        stored = layers.read_marker(spark, f"{path}_trained_from")
-        if stored != _fingerprint(spark, data_dir, "elasticity"):
-            train_elasticity(spark, data_dir)
+    stored = layers.read_marker(spark, f"{path}_trained_from")
+    if stored != _fingerprint(spark, data_dir, "elasticity"):
+        train_elasticity(spark, data_dir)
     if not layers.table_exists(spark, path):
         raise FileNotFoundError(f"no stored elasticity models at {path}")
     return spark.read.parquet(path)
@@ -437,11 +424,8 @@ def elasticity_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # model comparison
 
-_accuracy_cache: dict[tuple, DataFrame] = {}
-
-
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.with_split(Tables(spark, data_dir).ml_features)
+    return forecasting.with_split(Tables(spark, data_dir).stored_features)
 
 
 def scale_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,24 +435,20 @@ def scale_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_accuracy(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Train and test accuracy of one comparison model, fitted once per
-    process and data folder; the small result is kept as a local table."""
-    key = (data_dir, name)
-    with _lock:
-        cached = _accuracy_cache.get(key)
-    if cached is not None:
-        return cached
-    split = _split_features(spark, data_dir).checkpoint()
-    fit = {
-        "ridge": selection.ridge_predictions,
-        "random_forest": selection.random_forest_predictions,
-        "gbt": selection.gbt_predictions,
-    }[name]
-    rows = selection.split_accuracy(fit(split), name).collect()
-    result = spark.createDataFrame(rows, "model string, split string, n_rows bigint, mae double, rmse double, mape double")
-    with _lock:
-        _accuracy_cache[key] = result
-    return result
+    """Train and test accuracy of one comparison model. The result is stored,
+    and read again as long as the input files are the same."""
+    path = _reports_dir(spark, data_dir, f"accuracy_{name}")
+    inputs = _fingerprint(spark, data_dir, name)
+    if layers.read_marker(spark, f"{path}_from") != inputs:
+        split = _split_features(spark, data_dir).checkpoint()
+        fit = {
+            "ridge": selection.ridge_predictions,
+            "random_forest": selection.random_forest_predictions,
+            "gbt": selection.gbt_predictions,
+        }[name]
+        selection.split_accuracy(fit(split), name).write.mode("overwrite").parquet(path)
+        layers.write_marker(spark, f"{path}_from", inputs)
+    return spark.read.parquet(path)
 
 
 def ridge_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,10 @@
-import datetime
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 
 from shelfcast.session import local_session
 
-RAW_TABLES = ["product_catalog", "order_lines", "api_requests"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,75 +28,3 @@ def data_root():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.isoformat() if (ts.hour or ts.minute or ts.second or ts.microsecond) else str(ts.date())
-    if isinstance(v, datetime.date):
-        return v.isoformat()
-    if isinstance(v, np.generic):
-        return _norm(v.item())
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
-def _sort_key(row):
-    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else v)) for v in row)
-
-
-def _close(a, b, rel, abs_):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
-    if isinstance(a, bool) or isinstance(b, bool):
-        return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    return str(a) == str(b)
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel=1e-9, abs_=1e-9, key=None):
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, e = rows_of(actual), rows_of(expected)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    if key:
-        idx = [list(actual.columns).index(k) for k in key]
-        a.sort(key=lambda r: _sort_key([r[i] for i in idx]))
-        e.sort(key=lambda r: _sort_key([r[i] for i in idx]))
-    else:
-        a.sort(key=_sort_key)
-        e.sort(key=_sort_key)
-    bad = []
-    for ra, re_ in zip(a, e):
-        if not all(_close(x, y, rel, abs_) for x, y in zip(ra, re_)):
-            bad.append((ra, re_))
-    assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"

@@ -10,7 +10,7 @@ from shelfcast.operators import elasticity
 from shelfcast.operators.sql import statement
 from shelfcast.plans import jobs
 
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 
 
 def _lstsq_fit(group: pd.DataFrame, terms: list[str]):
@@ -99,3 +99,19 @@ def test_design_matches_sql(spark, data_root, folder):
     actual = elasticity.elasticity_design(jobs.ml_features(spark, data_dir)).toPandas()
     expected = duck(data_dir).execute(statement("elasticity_design")).df()
     assert_same_rows(actual, expected, key=["sale_date", "product_id"])
+
+
+@pytest.mark.parametrize("spread", [100, 20_000, 200_000])
+def test_large_quantities_keep_the_elasticity(spark, spread):
+    """Invented days of one category whose demand has elasticity -1.5."""
+    rng = np.random.default_rng(5)
+    n = 400
+    rows = {t: np.zeros(n) for t in elasticity.ALL_TERMS}
+    rows["log_price"] = rng.normal(3, 0.3, n)
+    rows["qty_lag1"] = rng.normal(10 * spread, spread, n)
+    frame = pd.DataFrame(rows).assign(l1_category_id=1)
+    frame["target"] = 9 - 1.5 * frame.log_price + 1e-7 * frame.qty_lag1
+    fits = elasticity.fit_categories(spark.createDataFrame(frame)).toPandas().set_index("term")
+    assert np.isclose(fits.coefficient["log_price"], -1.5, atol=1e-4)
+    constant = elasticity.fit_categories(spark.createDataFrame(frame.assign(target=2.5))).toPandas()
+    assert (constant.r2 == 1.0).all()

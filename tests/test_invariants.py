@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import features
 from shelfcast.plans import jobs
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 
 def _with_partitions(spark, n, fn):
