@@ -7,7 +7,7 @@ results do not depend on how rows are split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import mean_of_decimal
@@ -123,3 +123,27 @@ def product_dimension(products: DataFrame, daily: DataFrame) -> DataFrame:
     so only product-sized tables meet.
     """
     return products.join(product_sales_stats(daily), "product_id", "left")
+
+
+def stockout_gaps(daily: DataFrame, counts: DataFrame) -> DataFrame:
+    """The days without sales between each product's first and last sale, with
+    the stock counted that day, so that zero demand can be told from empty
+    shelves.
+
+    Of several counts of a day the last one with a value holds; a day without
+    one has the reason ``unknown``.
+    """
+    after = F.lead("sale_date").over(Window.partitionBy("product_id").orderBy("sale_date"))
+    gaps = (
+        daily.select("product_id", "sale_date", after.alias("_next"))
+        .where(F.datediff("_next", "sale_date") > 1)
+        .select("product_id", F.explode(F.sequence(F.date_add("sale_date", 1), F.date_sub("_next", 1))).alias("gap_date"))
+    )
+    stock = (
+        counts.where("units_on_hand is not null")
+        .groupBy(F.col("product_id").cast("int").alias("product_id"), F.col("count_date").alias("gap_date"))
+        .agg(F.max_by("units_on_hand", "count_id").alias("closing_stock"))
+    )
+    closing = F.col("closing_stock")
+    reason = F.when(closing.isNull(), "unknown").when(closing <= 0, "out_of_stock").otherwise("no_demand")
+    return gaps.join(stock, ["product_id", "gap_date"], "left").withColumn("reason", reason)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, features, forecasting, profiling, segments
+from shelfcast.operators import cleaning, daily, features, forecasting, profiling, segments
 from shelfcast.plans.build import Tables, materialise
+from shelfcast.sources.tables import read_raw
 
 
 # staging and data quality
@@ -60,6 +61,13 @@ def impute_brand_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # core
+def stockout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without sales between a product's first and last sale, told apart
+    by the stock counted at the end of the day."""
+    counts = read_raw(spark, data_dir, "stock_counts")
+    return daily.stockout_gaps(Tables(spark, data_dir).sales_daily, counts)
+
+
 
 def sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per product."""

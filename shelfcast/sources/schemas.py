@@ -63,10 +63,20 @@ API_REQUESTS = T.StructType(
     ]
 )
 
+STOCK_COUNTS = T.StructType(
+    [
+        T.StructField("count_id", T.LongType()),
+        T.StructField("count_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("units_on_hand", T.IntegerType()),
+    ]
+)
+
 RAW_SCHEMAS = {
     "product_catalog": PRODUCT_CATALOG,
     "order_lines": ORDER_LINES,
     "api_requests": API_REQUESTS,
+    "stock_counts": STOCK_COUNTS,
 }
 
 # Product master as a CSV file: the leftover index column comes first under
