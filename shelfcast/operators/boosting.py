@@ -1,23 +1,22 @@
-"""Quantile gradient boosting on Spark MLlib regression trees.
+"""Quantile gradient boosting, trained by Spark tasks that work in step.
 
-MLlib's boosted trees only offer squared and absolute loss, so the pinball
-(quantile) loss is boosted here the classic way (Friedman, 2001):
+The pinball (quantile) loss is boosted the classic way (Friedman, 2001):
 
 1. start every row at the alpha-quantile of the training labels;
-2. each round, fit an MLlib ``DecisionTreeRegressor`` to the negative
-   gradient of the pinball loss (``alpha`` above the prediction,
-   ``alpha - 1`` below), on a seeded share of the feature columns;
-3. replace each leaf's value by the alpha-quantile of the residuals that
-   fall into it, and add it times the learning rate.
-
-During training a fitted tree becomes a Spark SQL ``CASE`` expression over
-the feature columns, so the per-round update stays in generated code and
-needs no join. The three quantile models grow side by side: their trees of
-one round are fitted from separate threads, which Spark schedules as
-concurrent jobs. Lineage is cut with ``checkpoint()`` every few rounds.
-Only tree structure and leaf values (bounded by the tree size) reach the
-driver; rows never do. Scoring a whole ensemble walks the trees with numpy
-over Arrow batches in ``mapInPandas``.
+2. each round, fit a tree to the negative gradient of the pinball loss
+   (``alpha`` above the prediction, ``alpha - 1`` elsewhere) on a seeded
+   share of the features; a row that equals its prediction isn't above it, or
+   a low quantile could never leave the smallest value;
+3. give each leaf the alpha-quantile of the residuals that fall into it, and
+   add it times the learning rate.
+
+Spark deals the training rows to barrier tasks. Each task puts its rows into
+feature bins once and keeps them; per tree level the tasks add up their bin
+counts with ``allGather`` and all choose the same splits from the sums. Only
+counts travel, so the trees don't depend on how the rows were dealt. The
+models of all quantile levels share each exchange. One Spark job grows
+``trees_per_job`` trees; if an executor is lost, Spark repeats that job only.
+Barrier tasks need free slots at the same time and no dynamic allocation.
 
 A model is stored as a table of nodes: ``(tree, node, feature, threshold,
 left, right, value)``.
@@ -25,20 +24,21 @@ left, right, value)``.
 
 from __future__ import annotations
 
-import random
+import heapq
+import math
 import sys
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+import zlib
+from base64 import b64decode, b64encode
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark import BarrierTaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship the scoring function to the Python workers by value.
+# Ship the functions of this module to the Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODE_SCHEMA = T.StructType(
@@ -56,19 +56,20 @@ NODE_SCHEMA = T.StructType(
 
 @dataclass
 class BoostSettings:
-    """Boosting settings. The defaults are the full demand-model
-    settings: 300 trees, rate 0.03, depth 10, 20 rows per leaf, 70% of the
-    features per tree, all rows, seed 42."""
+    """Boosting settings. Spark takes about a second for each exchange
+    between tasks, as long as a task takes to count a million rows, so
+    ``rows_per_task`` rows are dealt to a task while there are free slots."""
 
     n_trees: int = 300
     learning_rate: float = 0.03
+    max_leaves: int = 128
     max_depth: int = 10
     min_rows_per_leaf: int = 20
     column_share: float = 0.7
     max_bins: int = 64
     seed: int = 42
-    checkpoint_every: int = 10
-    quantile_accuracy: int = 10000
+    trees_per_job: int = 100
+    rows_per_task: int = 1_000_000
 
 
 @dataclass
@@ -82,45 +83,184 @@ class QuantileModel:
     def to_rows(self) -> list[tuple]:
         rows = [(-1, 0, None, None, None, None, float(self.init))]
         for t, tree in enumerate(self.trees):
-            for nid, n in tree["nodes"].items():
-                rows.append(
-                    (t, nid, n.get("feature"), n.get("threshold"), n.get("left"), n.get("right"), n.get("value"))
-                )
+            rows.extend(_node_rows(t, tree["nodes"]))
         return rows
 
 
-def _tree_expr(nodes: dict, nid: int, value: bool) -> Column:
-    n = nodes[nid]
-    if n.get("feature") is None:
-        return F.lit(n["value"] if value else nid)
-    return F.when(
-        F.col(n["feature"]) <= F.lit(n["threshold"]),
-        _tree_expr(nodes, n["left"], value),
-    ).otherwise(_tree_expr(nodes, n["right"], value))
-
-
-def _nodes_from_mllib(model, names: list[str]) -> dict:
-    """Flatten an MLlib tree (continuous splits: left when x <= threshold)."""
-    nodes: dict[int, dict] = {}
-    stack = [(model._java_obj.rootNode(), 0)]
-    next_id = 1
-    while stack:
-        jn, nid = stack.pop()
-        if jn.getClass().getSimpleName().startswith("InternalNode"):
-            split = jn.split()
-            left, right = next_id, next_id + 1
-            next_id += 2
-            nodes[nid] = {
-                "feature": names[split.featureIndex()],
-                "threshold": float(split.threshold()),
-                "left": left,
-                "right": right,
-            }
-            stack.append((jn.leftChild(), left))
-            stack.append((jn.rightChild(), right))
-        else:
-            nodes[nid] = {"value": 0.0}
-    return nodes
+class _Tree:
+    """A tree while it grows. Nodes are numbered so that children follow
+    their parent; ``gain`` is 0 where no split is known."""
+
+    def __init__(self):
+        self.feature, self.bin, self.gain, self.left = [-1], [-1], [0.0], [-1]
+
+    def add_children(self, node: int) -> list[int]:
+        self.left[node] = len(self.gain)
+        for values, empty in ((self.feature, -1), (self.bin, -1), (self.gain, 0.0), (self.left, -1)):
+            values.extend([empty, empty])
+        return [self.left[node], self.left[node] + 1]
+
+    def best_splits(self, max_leaves: int) -> set[int]:
+        """The splits that growing the most useful leaf first would make. A
+        split that is left out stays out when deeper splits become known."""
+        chosen: set[int] = set()
+        waiting = [(-self.gain[0], 0)]
+        while waiting and len(chosen) < max_leaves - 1:
+            gain, node = heapq.heappop(waiting)
+            if gain == 0:
+                break
+            chosen.add(node)
+            if self.left[node] >= 0:
+                for child in (self.left[node], self.left[node] + 1):
+                    heapq.heappush(waiting, (-self.gain[child], child))
+        return chosen
+
+
+def _exchange(values: np.ndarray) -> np.ndarray:
+    """The arrays of all tasks, stacked."""
+    context = BarrierTaskContext.get()
+    if len(context.getTaskInfos()) == 1:
+        return values[None]
+    own = b64encode(zlib.compress(values.tobytes(), 1)).decode()
+    every = [np.frombuffer(zlib.decompress(b64decode(m)), values.dtype) for m in context.allGather(own)]
+    return np.stack(every).reshape(-1, *values.shape)
+
+
+def _bin_counts(bins, above, columns, slot, n_slots, n_bins) -> np.ndarray:
+    """Rows, and rows above their prediction, by open node, feature and bin."""
+    rows = np.flatnonzero(slot >= 0)
+    base = slot[rows] * (2 * n_bins) + above[rows]
+    out = np.empty((n_slots, len(columns), n_bins, 2), dtype=np.int64)
+    for j, column in enumerate(columns):
+        key = base + 2 * bins[column][rows].astype(np.int64)
+        out[:, j] = np.bincount(key, minlength=out[:, j].size).reshape(n_slots, n_bins, 2)
+    out[..., 0] += out[..., 1]
+    return out
+
+
+def _best_bins(counts: np.ndarray, alpha: float, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node the split that lowers the squared error of the gradient most:
+    position of its feature, last bin of the left side, gain (0: none)."""
+    left = counts.cumsum(axis=2)
+    n, total = left[..., 0], left[:, :, -1:, 0]
+    gradient = left[..., 1] + (alpha - 1) * n
+    whole = gradient[:, :, -1:]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = gradient**2 / n + (whole - gradient) ** 2 / (total - n) - whole**2 / total
+    gain = np.where((n >= least) & (total - n >= least) & (gain > 1e-9), gain, 0.0).reshape(len(counts), -1)
+    best = gain.argmax(axis=1)
+    return best // counts.shape[2], best % counts.shape[2], gain[np.arange(len(counts)), best]
+
+
+def _leaf_quantiles(residual: list, leaf: list, n_leaves: int, alphas: list[float], steps: int = 3) -> np.ndarray:
+    """The alpha-quantile of the residuals in each leaf, for all models at
+    once, found by counting rows in ever narrower ranges."""
+    parts = 256
+    ends = np.full((2, len(alphas), n_leaves), np.inf)
+    for i, (r, at) in enumerate(zip(residual, leaf)):
+        np.minimum.at(ends[0, i], at, r)
+        np.minimum.at(ends[1, i], at, -r)
+    low, high = _exchange(ends).min(axis=0)
+    low, high = np.where(np.isfinite(low), low, 0.0), np.where(np.isfinite(high), -high, 0.0)
+    rank = None
+    inside = [np.arange(len(r)) for r in residual]
+    for _ in range(steps):
+        width = np.where(high > low, high - low, 1.0) / parts
+        counts = np.empty((len(alphas), n_leaves, parts), dtype=np.int64)
+        places = []
+        for i, rows in enumerate(inside):
+            at = leaf[i][rows]
+            place = np.clip((residual[i][rows] - low[i][at]) / width[i][at], 0, parts - 1).astype(np.int64)
+            counts[i] = np.bincount(at * parts + place, minlength=n_leaves * parts).reshape(n_leaves, parts)
+            places.append(place)
+        up_to = _exchange(counts).sum(axis=0).cumsum(axis=2)
+        if rank is None:
+            rank = np.maximum(np.ceil(np.array(alphas)[:, None] * up_to[..., -1]), 1)
+        found = (up_to < rank[..., None]).sum(axis=2).clip(max=parts - 1)
+        before = np.take_along_axis(up_to, np.maximum(found - 1, 0)[..., None], axis=2)[..., 0]
+        rank = rank - np.where(found > 0, before, 0)
+        inside = [rows[place == found[i][leaf[i][rows]]] for i, (rows, place) in enumerate(zip(inside, places))]
+        low, high = low + found * width, low + (found + 1) * width
+    return low
+
+
+def _grow(x: np.ndarray, y: np.ndarray, models: list[QuantileModel], cuts: list, s: BoostSettings, last: int):
+    """Grow the trees up to number ``last`` on this task's rows, in step with
+    the other tasks; yields (model position, tree, nodes)."""
+    bins = [np.searchsorted(c, x[:, i]).astype(np.uint8) for i, c in enumerate(cuts)]
+    fitted = [_evaluate(_model_arrays(m), x, m.init, m.learning_rate) for m in models]
+    alphas = [m.alpha for m in models]
+    n_columns = max(1, round(len(cuts) * s.column_share))
+    n_bins = max(len(c) for c in cuts) + 1
+    for t in range(len(models[0].trees), last):
+        trees = [_Tree() for _ in models]
+        columns = [
+            np.sort(np.random.default_rng([s.seed, t, i]).permutation(len(cuts))[:n_columns])
+            for i in range(len(models))
+        ]
+        above = [y > f for f in fitted]
+        node = [np.zeros(len(y), dtype=np.int64) for _ in models]
+        level = [[0] for _ in models]
+        for _ in range(s.max_depth):
+            counts = []
+            for i, tree in enumerate(trees):
+                slots = np.full(len(tree.gain), -1)
+                slots[level[i]] = np.arange(len(level[i]))
+                counts.append(_bin_counts(bins, above[i], columns[i], slots[node[i]], len(level[i]), n_bins))
+            sums = _exchange(np.concatenate(counts)).sum(axis=0)
+            sums = np.split(sums, np.cumsum([len(c) for c in counts])[:-1])
+            for i, tree in enumerate(trees):
+                if not level[i]:
+                    continue
+                for n, column, cut, gain in zip(level[i], *_best_bins(sums[i], alphas[i], s.min_rows_per_leaf)):
+                    tree.feature[n], tree.bin[n], tree.gain[n] = int(columns[i][column]), int(cut), float(gain)
+                chosen = tree.best_splits(s.max_leaves)
+                split = [n for n in level[i] if n in chosen]
+                level[i] = [child for n in split for child in tree.add_children(n)]
+                _descend(node[i], tree, split, bins)
+            if not any(level):
+                break
+        leaves, places = [], []
+        for i, tree in enumerate(trees):
+            chosen = tree.best_splits(s.max_leaves)
+            end = np.arange(len(tree.gain))
+            for n, first in enumerate(tree.left):
+                if first >= 0 and (n not in chosen or end[n] != n):
+                    end[first : first + 2] = end[n]
+            leaf = sorted({int(end[n]) for n in range(len(end)) if end[n] != n or n not in chosen})
+            place = np.zeros(len(end), dtype=np.int64)
+            place[leaf] = np.arange(len(leaf))
+            leaves.append((leaf, chosen))
+            places.append(place[end[node[i]]])
+        size = max(len(leaf) for leaf, _ in leaves)
+        values = _leaf_quantiles([y - f for f in fitted], places, size, alphas)
+        for i, (tree, (leaf, chosen)) in enumerate(zip(trees, leaves)):
+            fitted[i] += s.learning_rate * values[i][places[i]]
+            nodes = {n: {"value": float(v)} for n, v in zip(leaf, values[i])}
+            for n in chosen:
+                nodes[n] = {
+                    "feature": models[i].features[tree.feature[n]],
+                    "threshold": float(cuts[tree.feature[n]][tree.bin[n]]),
+                    "left": tree.left[n],
+                    "right": tree.left[n] + 1,
+                }
+            yield i, t, nodes
+
+
+def _descend(node: np.ndarray, tree: _Tree, split: list[int], bins: list[np.ndarray]) -> None:
+    """Move the rows of the nodes just split to their children."""
+    if not split:
+        return
+    is_split = np.zeros(len(tree.gain), dtype=bool)
+    is_split[split] = True
+    rows = np.flatnonzero(is_split[node])
+    at = node[rows]
+    feature, cut, left = np.array(tree.feature)[at], np.array(tree.bin)[at], np.array(tree.left)[at]
+    value = np.zeros(len(rows), dtype=np.int64)
+    for f in np.unique(feature):
+        of = feature == f
+        value[of] = bins[f][rows[of]]
+    node[rows] = left + (value > cut)
 
 
 def fit_quantile_models(
@@ -134,75 +274,52 @@ def fit_quantile_models(
     doubles without NULLs, and the label)."""
     s = settings or BoostSettings()
     spark = train.sparkSession
-    cols = {a: f"_f{i}" for i, a in enumerate(alphas)}
     base = train.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y"))
-    inits = base.agg(
-        *[F.percentile_approx("_y", float(a), s.quantile_accuracy).alias(cols[a]) for a in alphas]
+    steps = [i / s.max_bins for i in range(1, s.max_bins)]
+    stats = base.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_y", [float(a) for a in alphas], 10_000).alias("init"),
+        *[F.percentile_approx(c, steps, 10_000).alias(f"cut_{i}") for i, c in enumerate(features)],
     ).first()
-    models = {
-        a: QuantileModel(a, list(features), float(inits[cols[a]]), s.learning_rate) for a in alphas
-    }
-    state = base.select("*", *[F.lit(models[a].init).alias(cols[a]) for a in alphas])
-    state = state.checkpoint()
-    rng = random.Random(s.seed)
-    n_cols = max(1, int(round(len(features) * s.column_share)))
-
-    def grow(a: float, subset: list[str], round_seed: int, frame: DataFrame):
-        f = cols[a]
-        g = F.when(F.col("_y") - F.col(f) >= 0, F.lit(a)).otherwise(F.lit(a - 1.0))
-        data = VectorAssembler(inputCols=subset, outputCol="_v").transform(
-            frame.select(*subset, g.alias("_g"))
-        )
-        tree = DecisionTreeRegressor(
-            featuresCol="_v",
-            labelCol="_g",
-            maxDepth=s.max_depth,
-            minInstancesPerNode=s.min_rows_per_leaf,
-            maxBins=s.max_bins,
-            seed=round_seed,
-        ).fit(data)
-        nodes = _nodes_from_mllib(tree, subset)
-        leaf_of = _tree_expr(nodes, 0, value=False)
-        quant = (
-            frame.groupBy(leaf_of.alias("_leaf"))
-            .agg(F.percentile_approx(F.col("_y") - F.col(f), float(a), s.quantile_accuracy).alias("_q"))
-            .collect()
-        )
-        for row in quant:
-            nodes[int(row["_leaf"])]["value"] = float(row["_q"])
-        return nodes
-
-    previous = None
-    pool = ThreadPoolExecutor(max_workers=len(alphas))
-    try:
-        for r in range(s.n_trees):
-            subsets = {a: sorted(rng.sample(features, n_cols), key=features.index) for a in alphas}
-            round_seed = s.seed + r
-            futures = {a: pool.submit(grow, a, subsets[a], round_seed, state) for a in alphas}
-            updates = []
-            for a in alphas:
-                nodes = futures[a].result()
-                models[a].trees.append({"nodes": nodes})
-                updates.append(
-                    (F.col(cols[a]) + F.lit(s.learning_rate) * _tree_expr(nodes, 0, value=True)).alias(cols[a])
-                )
-            if previous is not None:
-                previous.unpersist()
-            keep = [c for c in state.columns if c not in cols.values()]
-            # Each round's state is cached (filled by the next round's first
-            # scan), so every projection applies one tree; a checkpoint in
-            # the shared folder cuts the lineage every few rounds.
-            if (r + 1) % s.checkpoint_every == 0:
-                state = state.select(*keep, *updates).checkpoint()
-                previous = None
-            else:
-                state = state.select(*keep, *updates).persist()
-                previous = state
-    finally:
-        pool.shutdown()
-        if previous is not None:
-            previous.unpersist()
-    return models
+    if not stats["n"]:
+        raise ValueError("no training rows")
+    cuts = [np.unique(stats[f"cut_{i}"]) for i in range(len(features))]
+    models = [QuantileModel(a, list(features), float(v), s.learning_rate) for a, v in zip(alphas, stats["init"])]
+    tasks = min(math.ceil(stats["n"] / s.rows_per_task), spark.sparkContext.defaultParallelism)
+    dealt = base.repartition(tasks)
+    schema = T.StructType([T.StructField("model", T.IntegerType()), *NODE_SCHEMA.fields])
+
+    while len(models[0].trees) < s.n_trees:
+        last = min(len(models[0].trees) + s.trees_per_job, s.n_trees)
+
+        def grow(batches, last=last):
+            rows = [b.to_numpy(dtype=float) for b in batches]
+            data = np.concatenate([np.empty((0, len(features) + 1)), *rows])
+            first = BarrierTaskContext.get().partitionId() == 0
+            for i, t, nodes in _grow(data[:, :-1], data[:, -1], models, cuts, s, last):
+                if first:
+                    rows = [(i, *row) for row in _node_rows(t, nodes)]
+                    yield pd.DataFrame(rows, columns=schema.names).astype({"left": "Int32", "right": "Int32"})
+
+        grown: dict[tuple[int, int], dict] = {}
+        for row in dealt.mapInPandas(grow, schema, barrier=True).collect():
+            grown.setdefault((row["model"], row["tree"]), {})[row["node"]] = _node(row)
+        for i, t in sorted(grown):
+            models[i].trees.append({"nodes": grown[i, t]})
+    return dict(zip(alphas, models))
+
+
+def _node_rows(tree: int, nodes: dict) -> list[tuple]:
+    return [
+        (tree, nid, n.get("feature"), n.get("threshold"), n.get("left"), n.get("right"), n.get("value"))
+        for nid, n in nodes.items()
+    ]
+
+
+def _node(row) -> dict:
+    if row["feature"] is None:
+        return {"value": row["value"]}
+    return {name: row[name] for name in ("feature", "threshold", "left", "right")}
 
 
 def _model_arrays(model: "QuantileModel") -> list[tuple]:
@@ -247,29 +364,27 @@ def _evaluate(arrays: list[tuple], x: np.ndarray, init: float, rate: float) -> n
     return total
 
 
-def predict(df: DataFrame, model: QuantileModel, alias: str) -> DataFrame:
-    """Add the model's log-scale output as column ``alias`` (NULL inputs
-    count as 0).
+def predict(df: DataFrame, models: dict[str, QuantileModel]) -> DataFrame:
+    """Add each model's log-scale output as the column it is named by (NULL
+    inputs count as 0).
 
-    Trees are walked with numpy over Arrow batches in ``mapInPandas``; the
-    model (bounded by its tree count and depth) travels with the function,
-    and rows never leave their partition."""
-    names = list(model.features)
-    arrays = _model_arrays(model)
-    init, rate = float(model.init), float(model.learning_rate)
+    Trees are walked with numpy over Arrow batches in one ``mapInPandas`` for
+    all models. Every column of ``df`` passes through it, so select what is
+    needed first."""
+    names = next(iter(models.values())).features
+    arrays = {alias: (_model_arrays(m), m.init, m.learning_rate) for alias, m in models.items()}
     tmp = [f"__in_{i}" for i in range(len(names))]
     staged = df.select(
         "*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(t) for c, t in zip(names, tmp)]
     )
-    schema = T.StructType(
-        [f for f in staged.schema.fields if f.name not in tmp] + [T.StructField(alias, T.DoubleType())]
-    )
+    schema = T.StructType([*df.schema.fields, *[T.StructField(alias, T.DoubleType()) for alias in models]])
 
     def score(batches):
         for pdf in batches:
             x = pdf[tmp].to_numpy(dtype=float)
             out = pdf.drop(columns=tmp)
-            out[alias] = _evaluate(arrays, x, init, rate)
+            for alias, (trees, init, rate) in arrays.items():
+                out[alias] = _evaluate(trees, x, init, rate)
             yield out
 
     return staged.mapInPandas(score, schema)
@@ -311,13 +426,7 @@ def load_models(spark: SparkSession, path: str, alphas: list[float]) -> dict[flo
         for row in rows:
             if row["tree"] < 0:
                 continue
-            node = {"value": row["value"]} if row["feature"] is None else {
-                "feature": row["feature"],
-                "threshold": row["threshold"],
-                "left": row["left"],
-                "right": row["right"],
-            }
-            trees.setdefault(row["tree"], {})[row["node"]] = node
+            trees.setdefault(row["tree"], {})[row["node"]] = _node(row)
         out[a] = QuantileModel(
             a,
             r["features"].split(","),
@@ -326,7 +435,3 @@ def load_models(spark: SparkSession, path: str, alphas: list[float]) -> dict[flo
             [{"nodes": trees[t]} for t in sorted(trees)],
         )
     return out
-
-
-def settings_dict(s: BoostSettings) -> dict:
-    return asdict(s)

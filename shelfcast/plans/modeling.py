@@ -3,14 +3,14 @@ forecasts, reorder advice and answers to the lookup request log.
 
 Trained models and reports are written below ``run_root(spark, data_dir)``
 (inside the session's shared checkpoint folder). Scoring jobs reload the
-stored models; within one Python process a model trained for a data
-folder is reused instead of trained again.
+stored models as long as the input files are the same.
 """
 
 from __future__ import annotations
 
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,26 +25,6 @@ from shelfcast.streaming.request_answers import Lookups, answer
 
 DEMAND_ALPHAS = [0.1, 0.5, 0.9]
 
-# The full demand-model settings (300 trees of depth 10 per quantile).
-FULL_DEMAND_SETTINGS = BoostSettings()
-
-# Compact settings the jobs use by default: fewer, shallower trees with a
-# larger step. On one machine each MLlib tree costs about a second of job
-# scheduling whatever the data size, so the full 3 x 300 trees take
-# many minutes; pass FULL_DEMAND_SETTINGS to reproduce them.
-DEMAND_SETTINGS = BoostSettings(
-    n_trees=25,
-    learning_rate=0.2,
-    max_depth=6,
-    min_rows_per_leaf=20,
-    column_share=0.7,
-    max_bins=32,
-    seed=42,
-    checkpoint_every=5,
-)
-
-
-
 def _models_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return posixpath.join(layers.run_root(spark, data_dir), "models", name)
 
@@ -79,7 +59,7 @@ def train_demand_models(
 ) -> tuple[dict, DataFrame]:
     """Fit the three quantile models on the rows on or before the cut-off,
     store them, and return them with the split feature table."""
-    s = settings or DEMAND_SETTINGS
+    s = settings or BoostSettings()
     split = forecasting.with_split(Tables(spark, data_dir).stored_features)
     models = boosting.fit_quantile_models(
         _train_rows(split), FORECAST_FEATURES, "label", DEMAND_ALPHAS, s
@@ -96,7 +76,7 @@ def stored_demand_models(
     """Load the stored demand models. They are trained first unless models
     stored for ``data_dir`` were trained from the same input files with the
     same settings."""
-    s = settings or DEMAND_SETTINGS
+    s = settings or BoostSettings()
     path = _models_dir(spark, data_dir, "demand")
     stored = layers.read_marker(spark, f"{path}/trained_from")
     if stored != _fingerprint(spark, data_dir, repr(s)):
@@ -105,12 +85,16 @@ def stored_demand_models(
 
 
 def _score(df: DataFrame, models: dict, floor: bool) -> DataFrame:
-    out = df
-    for a, name in zip(DEMAND_ALPHAS, ("demand_q10", "demand_q50", "demand_q90")):
-        out = boosting.predict(out, models[a], f"_{name}")
-        v = F.expm1(F.col(f"_{name}"))
-        out = out.withColumn(name, F.greatest(F.lit(0.0), v) if floor else v).drop(f"_{name}")
-    return out
+    """Low, median and high demand of feature rows, by key."""
+    names = dict(zip(("demand_q10", "demand_q50", "demand_q90"), (models[a] for a in DEMAND_ALPHAS)))
+    inputs = df.select("sale_date", *dict.fromkeys(["product_id", TARGET, *FORECAST_FEATURES]))
+    units = {n: F.expm1(n) for n in names}
+    return boosting.predict(inputs, names).select(
+        "sale_date",
+        "product_id",
+        TARGET,
+        *[(F.greatest(F.lit(0.0), v) if floor else v).alias(n) for n, v in units.items()],
+    )
 
 
 def demand_model_training(
@@ -148,14 +132,20 @@ def quantile_forecast_holdout(
 
 
 def predict_demand(spark: SparkSession, data_dir: str, settings: BoostSettings | None = None) -> DataFrame:
+    """Next-day demand per product, after training the models if those stored
+    for ``data_dir`` come from other input files."""
+    stored_demand_models(spark, data_dir, settings)
+    return newest_forecasts(spark, data_dir)
+
+
+def newest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day low, median and high demand per product from its newest
-    feature row, scored with the stored models.
+    feature row. Only loads models; a missing one is an error that names it.
 
     The newest observed row is scored as it is and labelled with the next
     day; its lags and calendar are not advanced."""
-    models = stored_demand_models(spark, data_dir, settings)
-    latest = Tables(spark, data_dir).latest_features
-    return _score(latest, models, floor=True).select(
+    models = boosting.load_models(spark, _models_dir(spark, data_dir, "demand"), DEMAND_ALPHAS)
+    return _score(Tables(spark, data_dir).latest_features, models, floor=True).select(
         "product_id",
         F.date_add("sale_date", 1).alias("prediction_date"),
         "demand_q10",
@@ -181,7 +171,7 @@ def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, settings: BoostSettings | None = None
 ) -> DataFrame:
     """Refit the median model on each expanding fold and score its test dates."""
-    s = settings or DEMAND_SETTINGS
+    s = settings or BoostSettings()
     split = forecasting.with_split(Tables(spark, data_dir).stored_features)
     folds = forecasting.time_series_folds(split).checkpoint()
     rows = _train_rows(split.withColumn("split", F.lit("train")))
@@ -190,7 +180,7 @@ def rolling_origin_backtest(
         train = rows.join(fold.where(F.col("role") == "train").select("sale_date"), "sale_date", "left_semi")
         test = rows.join(fold.where(F.col("role") == "test").select("sale_date"), "sale_date", "left_semi")
         model = boosting.fit_quantile_models(train, FORECAST_FEATURES, "label", [0.5], s)[0.5]
-        scored = boosting.predict(test, model, "_p").withColumn("_f", F.expm1("_p"))
+        scored = boosting.predict(test, {"_p": model}).withColumn("_f", F.expm1("_p"))
         acc = scored.agg(*accuracy_aggs("actual", "_f"))
         n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
         return (
@@ -208,11 +198,7 @@ def rolling_origin_backtest(
 
     # The three refits are independent; Spark runs their jobs side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        results = list(pool.map(one_fold, (1, 2, 3)))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        return reduce(DataFrame.unionByName, list(pool.map(one_fold, (1, 2, 3))))
 
 
 # elasticity
