@@ -34,14 +34,27 @@ class Rule:
 _NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _ASSIGN = rf"""{_NAMES}["']?\x20*[:=]\x20*["']?"""
 _HEX = "[0-9a-f]{16,}+"
-_PEM = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+# A private key runs through its END line. If the next marker is another one or
+# none, it runs to the end of its base64 lines. The last of them can be short, so
+# a word that follows at once is masked too.
+_KEY_MARK = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"""(?:\\+[nrt]|[\x20\t\r\n"'>#*|,\\])*+"""
+_KEY_HEADERS = rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n\\]*+)*+"
+_KEY_LINES = rf"(?:{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+)++(?:{_KEY_GAP}[A-Za-z0-9+/=]++)?+"
+_KEY_CUT_SHORT = rf"{_KEY_GAP}[A-Za-z0-9+/=]++{_KEY_GAP}(?![\s\S])"
+_PEM = (
+    f"-----BEGIN {_KEY_MARK}"
+    f"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----+END {_KEY_MARK}|{_KEY_HEADERS}(?:{_KEY_LINES}|{_KEY_CUT_SHORT})?+)"
+)
 _JWT = r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
 
+# Secrets are masked in this order: whole keys go before what looks like another
+# secret inside them.
 RULES = (
+    Rule("pem", "-----BEGIN", _PEM, 0, 1, _PEM),
     Rule("assign", _NAMES, _ASSIGN + "([A-Za-z0-9+/_.=-]+)", 1, 12, _ASSIGN + "[A-Za-z0-9+/_.=-]{12,}"),
     Rule("access", "AKIA", "AKIA[A-Z0-9]+", 0, 18, "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16}", _HEX, 0, 16, _HEX),
-    Rule("pem", "-----BEGIN", _PEM, 0, 1, _PEM),
     Rule("jwt", "eyJ", _JWT, 0, 1, _JWT),
 )
 BASE_KINDS = ("assign", "access", "hex")
