@@ -8,12 +8,15 @@ bits.
 To find all fingerprints within a radius, the bits are cut into blocks. Two
 fingerprints that differ in no more bits than the radius agree in enough whole
 blocks; a table keyed by each choice of blocks therefore holds every such pair
-under an equal key.
+under an equal key. That suits a radius of a few bits. For a wide one there are
+few, long blocks, and a query asks for all values of a block that differ in a
+few bits from its own.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ from shelfcast.llm.tables import keyed_texts, read_documents, stored
 
 BITS = 128
 RADIUS = 3
+# Texts that share four fifths of their five-word passages differ in 7 bits as a
+# median and in 20 at most, but for about one in 700.
+COPY_RADIUS = 20
 SPACES = r"[\x20\x09-\x0D]+"
 RANGE_BYTES = 8 << 20
 MOST_RANGES = 10_000
@@ -98,6 +104,54 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     return near.select("fingerprint", "other").distinct()
 
 
+def _probed_blocks(radius: int, fingerprints: int) -> list[tuple[int, int, int]]:
+    """First digit, number of digits and probed bits of each block.
+
+    Every pair within the radius differs in some block in no more than its
+    probed bits, as these and one more for each block exceed the radius. The
+    number of blocks is the one with the fewest probes and expected matches."""
+
+    def cut(blocks: int) -> list[tuple[int, int, int]]:
+        cuts = [round(k * BITS / 4 / blocks) for k in range(blocks + 1)]
+        return [(cuts[k], cuts[k + 1] - cuts[k], (radius + 1 + k) // blocks - 1) for k in range(blocks)]
+
+    def work(blocks: list[tuple[int, int, int]]) -> float:
+        return sum(comb(4 * size, n) * (1 + fingerprints / 16**size) for _, size, most in blocks for n in range(most + 1))
+
+    return min((cut(blocks) for blocks in range(4, min(radius + 1, BITS // 8) + 1)), key=work)
+
+
+def within_wide_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = COPY_RADIUS) -> DataFrame:
+    """The same pairs as ``within_radius``, for a radius of 3 to some 30 bits and
+    far fewer queries than fingerprints."""
+    number = lambda start, size: F.conv(F.substring("fingerprint", start + 1, size), 16, -10).cast("long")
+    known = fingerprints.select("fingerprint").distinct()
+    blocks = _probed_blocks(radius, known.count())
+    values = F.posexplode(F.array(*[number(start, size) for start, size, _ in blocks])).alias("block", "value")
+    halves = lambda name: [number(16 * half, 16).alias(f"{name}{half}") for half in range(2)]
+    flips = [
+        (block, sum(1 << bit for bit in bits))
+        for block, (_, size, most) in enumerate(blocks)
+        for n in range(most + 1)
+        for bits in combinations(range(4 * size), n)
+    ]
+    # A few thousand rows, whatever the number of fingerprints.
+    flips = F.broadcast(queries.sparkSession.createDataFrame(flips, "block int, flip long"))
+    asked = queries.select("fingerprint").distinct().select(*halves("own"), values).join(flips, "block")
+    probes = asked.select("own0", "own1", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    apart = sum((F.bit_count(F.col(f"own{half}").bitwiseXOR(F.col(f"other{half}"))) for half in range(2)), F.lit(0))
+    # A pair that meets in several blocks counts in the first of them.
+    first = F.lit(None).cast("int")
+    for block, (start, size, most) in reversed(list(enumerate(blocks))):
+        bits = ((1 << 4 * size) - 1) << (BITS - 4 * (start + size))
+        parts = [int.from_bytes(half, signed=True) for half in (bits.to_bytes(16)[:8], bits.to_bytes(16)[8:])]
+        differing = [F.bit_count(F.col(f"own{half}").bitwiseXOR(F.col(f"other{half}")).bitwiseAND(F.lit(part).cast("long"))) for half, part in enumerate(parts)]
+        first = F.when(differing[0] + differing[1] <= most, block).otherwise(first)
+    near = probes.join(known.select(*halves("other"), values), ["block", "value"]).where((apart <= radius) & (first == F.col("block")))
+    digits = lambda name: F.lower(F.concat(*[F.lpad(F.hex(f"{name}{half}"), 16, "0") for half in range(2)]))
+    return near.select(digits("own").alias("fingerprint"), digits("other").alias("other"))
+
+
 def _number_of_range(doc_id: Column, firsts: list[int]) -> Column:
     """The last of the sorted ``firsts`` that is not above ``doc_id``, by bisection."""
     table = F.array(*[F.lit(x).cast("long") for x in firsts])
@@ -139,7 +193,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter replaced by the start of the next document, and how alike they are.
 
     For documents whose id is divisible by 100, ``n_near`` counts the other
-    documents whose fingerprint differs in at most three bits.
+    documents whose fingerprint differs in at most ``COPY_RADIUS`` bits.
     """
     documents = keyed_texts(read_documents(spark, data_dir)).withColumn("text", F.coalesce("text", F.lit("")))
     n = F.length("text")
@@ -169,5 +223,5 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = stored(prints)
     asked = F.col("doc_id") % 100 == 0
     sizes = prints.groupBy(F.col("fingerprint").alias("other")).agg(F.count("*").alias("documents"))
-    near = within_radius(prints.where(asked), prints).join(sizes, "other").groupBy("fingerprint").agg((F.sum("documents") - 1).alias("near"))
+    near = within_wide_radius(prints.where(asked), prints).join(sizes, "other").groupBy("fingerprint").agg((F.sum("documents") - 1).alias("near"))
     return prints.join(near, "fingerprint", "left").select(*prints.columns, F.when(asked, F.col("near")).alias("n_near"))
