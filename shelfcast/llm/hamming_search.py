@@ -1,16 +1,17 @@
 """Exact nearest neighbours among binary codes by their Hamming distance.
 
 A vector's code is the sign of each dimension, cut into segments about as long
-as the logarithm of the number of vectors and indexed by segment. If every segment of a query is looked up with all values
-that differ in at most r bits, every code with distance below
-segments * (r + 1) is found. The radius r grows round by round, and a query
-leaves as soon as its k nearest codes lie within that proven distance.
+as the logarithm of the number of vectors and indexed by segment. Round r looks
+up every segment of a query with all values that differ in exactly r bits. After
+it, every code that differs in fewer than segments * (r + 1) bits has been met,
+so a query leaves as soon as its k nearest codes lie below that bound.
+
+A code is compared only in the round and segment of its smallest difference,
+that is once per query. Between rounds a query keeps its nearest ids alone.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,12 +21,18 @@ from shelfcast.llm.tables import stored
 from shelfcast.sources.tables import table_path
 
 NEIGHBOURS = 10
-FEW_VECTORS = 1 << 12
+SHORTEST_SEGMENT, LONGEST_SEGMENT = 8, 30
+
+
+def segment_length(vectors: int) -> int:
+    """With as many bits, a segment value is held by about one vector."""
+    return min(max(SHORTEST_SEGMENT, vectors.bit_length() - 1), LONGEST_SEGMENT)
 
 
 def sign_code(vector: Column, segment_bits: int) -> Column:
-    """The signs of a vector's numbers in segments of 8 or 16 bits; NULL and NaN
-    count as not positive."""
+    """The signs of a vector's numbers in segments of that many bits; NULL and
+    NaN count as not positive."""
+    powers = 1 << np.arange(segment_bits)[::-1]
 
     @F.arrow_udf("array<int>")
     def code(vectors: pa.Array) -> pa.Array:
@@ -34,22 +41,29 @@ def sign_code(vector: Column, segment_bits: int) -> Column:
             if not vector.is_valid:
                 codes.append(None)
                 continue
-            values = np.array([x or 0.0 for x in vector.as_py()], np.float64)
-            bits = np.packbits(np.append(values > 0, np.zeros(-len(values) % segment_bits, bool)))
-            codes.append(bits.view(f">u{segment_bits // 8}").astype(np.int32))
+            values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
+            bits = np.append(values > 0, np.zeros(-len(values) % segment_bits, bool))
+            codes.append((bits.reshape(-1, segment_bits) @ powers).astype(np.int32))
         return pa.array(codes, pa.list_(pa.int32()))
 
     return code(vector)
 
 
-def distance(left: str, right: str) -> Column:
-    differing = F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+def probes(queries: DataFrame, radius: int, segment_bits: int) -> DataFrame:
+    """``asked``, ``size``, ``segment`` and ``value``: each segment of the
+    queries with every choice of ``radius`` bits flipped."""
+    found = queries.select("asked", "size", F.posexplode("asked").alias("segment", "value"), F.lit(-1).alias("last"))
+    for _ in range(radius):
+        later = F.when(F.col("last") < segment_bits - 1, F.sequence(F.col("last") + 1, F.lit(segment_bits - 1)))
+        found = found.select("asked", "size", "segment", "value", F.explode(later).alias("last")).withColumn(
+            "value", F.col("value").bitwiseXOR(F.call_function("shiftleft", F.lit(1), F.col("last")))
+        )
+    return found.drop("last")
 
 
-def masks(radius: int, segment_bits: int) -> list[int]:
-    """All segment values with at most ``radius`` bits."""
-    return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(segment_bits), r)]
+def _nearest_ids(found: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("asked", "size").orderBy("distance", "vec_id"))
+    return found.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFrame:
@@ -58,54 +72,57 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
     smallest Hamming distance, ties by ``vec_id``, as structs of ``distance``
     and ``vec_id``.
 
-    Rows without a vector neither ask nor answer; all vectors must have the
-    same length. With fewer other rows there are fewer neighbours; rows that
-    repeat a ``vec_id`` count as one.
+    Rows without an id or a vector neither ask nor answer, and vectors are
+    compared only with those of the same length. With fewer other rows there are
+    fewer neighbours; of rows that repeat a ``vec_id`` one counts. An empty table
+    has an empty result.
     """
     vectors = vectors.where("vec_id is not null and embedding is not null")
-    segment_bits = 8 if vectors.count() < FEW_VECTORS else 16
+    segment_bits = segment_length(vectors.count())
     coded = stored(
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), queries.alias("asks"), sign_code(F.col("embedding"), segment_bits).alias("code"))
-        .dropDuplicates(["vec_id"])
+        vectors.select(
+            F.col("vec_id").cast("long").alias("vec_id"),
+            F.coalesce(queries, F.lit(False)).alias("asks"),
+            F.size("embedding").alias("size"),
+            sign_code(F.col("embedding"), segment_bits).alias("code"),
+        ).dropDuplicates(["vec_id"])
     )
     # Of equal codes only the first k + 1 ids can ever be among the nearest.
-    place = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
-    codes = stored(coded.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    first = codes.select(F.size("code").alias("n")).first()
-    asked = coded.where("asks").select(F.col("code").alias("asked")).distinct()
-    if first is None:
-        return coded.select("vec_id", F.lit(None).cast("array<struct<distance:int,vec_id:bigint>>").alias("neighbours"))
-    segments, total = first["n"], codes.count()
-    index = codes.select("code", F.size("ids").alias("n"), F.posexplode("code").alias("segment", "value"))
-
-    found, active, proven = None, stored(asked), -1
+    place = F.row_number().over(Window.partitionBy("size", "code").orderBy("vec_id"))
+    first = coded.select("size", "code", "vec_id", place.alias("place")).where(F.col("place") <= k + 1)
+    codes = stored(first.groupBy("size", "code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+    index = codes.select("size", "code", "ids", F.posexplode("code").alias("segment", "value"))
+    # How many ids a query can find at most: one row per vector length.
+    totals = codes.groupBy("size").agg(F.least(F.sum(F.size("ids")), F.lit(k + 1)).alias("most"))
+
+    active = stored(coded.where("asks").select(F.col("code").alias("asked"), "size").distinct().join(totals, "size"))
+    best, done = None, []
     for radius in range(segment_bits + 1):
-        within = segments * (radius + 1) - 1 if radius < segment_bits else segments * segment_bits
-        probes = active.select("asked", F.posexplode("asked").alias("segment", "own")).select(
-            "asked", "segment", F.explode(F.array(*[F.lit(m) for m in masks(radius, segment_bits)])).alias("mask"), "own"
-        )
-        probes = probes.select("asked", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
-        apart = distance("asked", "code")
-        met = probes.join(index, ["segment", "value"]).where((apart > proven) & (apart <= within))
-        new = stored(met.select("asked", "code", "n", apart.alias("distance")).distinct())
-        found = new if found is None else found.union(new)
-        counts = found.groupBy("asked").agg(F.sum("n").alias("ids"), F.count("*").alias("codes"))
-        enough = counts.where((F.col("ids") > k) | (F.col("codes") == total))
-        active = stored(active.join(enough, "asked", "left_anti"))
-        proven = within
+        differing = F.zip_with("asked", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        # Spark underestimates the exploded probes and would send them to all tasks.
+        met = probes(active, radius, segment_bits).hint("merge").join(index, ["size", "segment", "value"]).withColumn("differing", differing)
+        nearest_here = (F.array_min("differing") == radius) & (F.array_position("differing", radius) == F.col("segment") + 1)
+        distance = F.aggregate("differing", F.lit(0), lambda total, n: total + n)
+        new = met.where(nearest_here).select("asked", "size", distance.alias("distance"), F.explode("ids").alias("vec_id"))
+        if best is not None:
+            new = new.union(best.join(active, ["asked", "size"], "left_semi").select(new.columns))
+        best = stored(_nearest_ids(new, k + 1))
+        done.append(best)
+        proven = F.size("asked") * (radius + 1) - 1 if radius < segment_bits else F.lit(1 << 30)
+        state = best.groupBy("asked", "size").agg(F.count("*").alias("found"), F.max("distance").alias("furthest"))
+        enough = state.join(active, ["asked", "size"]).where((F.col("found") == F.col("most")) & ((F.col("furthest") <= proven) | (F.col("most") <= k)))
+        done[-1] = best.join(enough.select("asked", "size"), ["asked", "size"], "left_semi")
+        active = stored(active.join(enough, ["asked", "size"], "left_anti"))
         if active.isEmpty():
             break
 
-    ranked = found.join(codes, "code").select("asked", F.explode("ids").alias("vec_id"), "distance")
-    place = F.row_number().over(Window.partitionBy("asked").orderBy("distance", "vec_id"))
-    lists = (
-        ranked.withColumn("place", place)
-        .where(F.col("place") <= k + 1)
-        .groupBy("asked")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("near"))
-    )
+    whole = done[0]
+    for part in done[1:]:
+        whole = whole.union(part)
+    lists = whole.groupBy("asked", "size").agg(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))).alias("near"))
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("vec_id")), 1, k)
-    return coded.where("asks").join(lists, F.col("code") == F.col("asked")).select("vec_id", others.alias("neighbours"))
+    asking = coded.where("asks").withColumnRenamed("code", "asked")
+    return asking.join(lists, ["asked", "size"]).select("vec_id", others.alias("neighbours"))
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
