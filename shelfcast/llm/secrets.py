@@ -1,20 +1,22 @@
 """Finding credentials in every version of every document.
 
-Texts are addressed by the hash of their content. A ledger holds the pairs of
-content and rule version that were scanned before, so a new run looks only at
-texts or rules that are new, at each distinct text once, and the findings are
+Texts are addressed by the hash of their content. A ledger keeps what every
+text and rule version was found to hold, so a new run looks only at texts or
+rules that are new, at each distinct text once, and old and new findings are
 joined back to all documents that have the text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import keyed_texts, read_documents, stored
+from shelfcast.sources.layers import run_root, table_exists
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,8 @@ RULES = (
     Rule("jwt", "eyJ", _JWT, 0, 1, _JWT),
 )
 BASE_KINDS = ("assign", "access", "hex")
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+LEDGER = f"blob binary, spans {SPANS}, rules string"
 
 
 def rule_version(rules: tuple[Rule, ...] = RULES) -> str:
@@ -128,6 +132,27 @@ def scan_unseen(versions: DataFrame, scanned: DataFrame | None = None, rules: tu
     return scan(blobs, rules), pairs
 
 
+def ledger_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the ledger of the texts of one data folder is kept."""
+    return posixpath.join(run_root(spark, data_dir), "secret_ledger")
+
+
+def recorded_findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``blob`` and ``spans`` of all texts with findings that were ever scanned
+    under these rules, after scanning those of ``versions`` that weren't.
+
+    ``ledger`` is a folder that all executors reach. Every scanned text gets a
+    row there, with NULL ``spans`` if it is clean. A run that is interrupted
+    leaves whole rows only; the next one scans the rest.
+    """
+    spark = versions.sparkSession
+    old = spark.read.schema(LEDGER).parquet(ledger) if table_exists(spark, ledger) else None
+    found, pairs = scan_unseen(versions, old, rules)
+    pairs.join(found, "blob", "left").select("blob", "spans", "rules").write.mode("append").partitionBy("rules").parquet(ledger)
+    known = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == rule_version(rules)) & F.col("spans").isNotNull())
+    return known.select("blob", "spans").dropDuplicates(["blob"])
+
+
 def _labels(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
@@ -136,9 +161,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document: counts and positions of the base kinds,
     and the positions of all kinds."""
     documents = keyed_texts(read_documents(spark, data_dir))
-    findings, _ = scan_unseen(documents)
+    findings = recorded_findings(documents, ledger_folder(spark, data_dir))
     keyed = documents.select("doc_id", content_key(F.col("text")).alias("blob"))
-    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>"))
+    spans = F.coalesce("spans", F.array().cast(SPANS))
     joined = keyed.join(findings, "blob", "left").select("doc_id", spans.alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
@@ -150,10 +175,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def without_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def without_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: str | None = None) -> DataFrame:
     """The documents with every secret replaced by ``<secret>``; texts without
-    findings and all other columns stay as they are."""
-    findings, _ = scan_unseen(documents.select("text"), rules=rules)
+    findings and all other columns stay as they are. With a ``ledger`` folder
+    only texts that it doesn't know are scanned."""
+    texts = documents.select("text")
+    findings = recorded_findings(texts, ledger, rules) if ledger else scan_unseen(texts, rules=rules)[0]
     found = stored(findings.select(F.col("blob").alias("_blob"), F.lit(True).alias("_found")))
     masked = F.col("text")
     for rule in rules:
