@@ -22,8 +22,11 @@ LEAST_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language the model knows; texts without letters and
-    texts that fit no language better than by chance go."""
+    texts that fit no language better than by chance go. Without any labelled
+    text there is no model to reject a document, and all stay."""
     model = language_id.train(docs)
+    if model is None:
+        return docs
     found = docs.withColumn("_found", language_id.predicted(model, F.col("text")))
     known = found.where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE))
     return known.select(*docs.columns)
@@ -34,7 +37,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return secrets.without_secrets(docs)
+    return secrets.without_secrets(docs, ledger=secrets.ledger_folder(spark, sf_dir))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
