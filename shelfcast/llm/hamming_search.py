@@ -1,7 +1,7 @@
 """Exact nearest neighbours among binary codes by their Hamming distance.
 
-A vector's code is the sign of each dimension, cut into segments about as long
-as the logarithm of the number of vectors and indexed by segment. Round r looks
+A vector's code is the sign of each dimension, cut into equal segments about as
+long as the logarithm of the number of vectors and indexed by segment. Round r looks
 up every segment of a query with all values that differ in exactly r bits. After
 it, every code that differs in fewer than segments * (r + 1) bits has been met,
 so a query leaves as soon as its k nearest codes lie below that bound.
@@ -24,15 +24,14 @@ NEIGHBOURS = 10
 SHORTEST_SEGMENT, LONGEST_SEGMENT = 8, 30
 
 
-def segment_length(vectors: int) -> int:
+def segment_bits(vectors: int) -> int:
     """With as many bits, a segment value is held by about one vector."""
     return min(max(SHORTEST_SEGMENT, vectors.bit_length() - 1), LONGEST_SEGMENT)
 
 
-def sign_code(vector: Column, segment_bits: int) -> Column:
-    """The signs of a vector's numbers in segments of that many bits; NULL and
-    NaN count as not positive."""
-    powers = 1 << np.arange(segment_bits)[::-1]
+def sign_code(vector: Column, bits: int) -> Column:
+    """The signs of a vector's numbers in segments of about that many bits,
+    whose lengths differ by one at most; NULL and NaN count as not positive."""
 
     @F.arrow_udf("array<int>")
     def code(vectors: pa.Array) -> pa.Array:
@@ -41,24 +40,28 @@ def sign_code(vector: Column, segment_bits: int) -> Column:
             if not vector.is_valid:
                 codes.append(None)
                 continue
-            values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
-            bits = np.append(values > 0, np.zeros(-len(values) % segment_bits, bool))
-            codes.append((bits.reshape(-1, segment_bits) @ powers).astype(np.int32))
+            signs = vector.values.to_numpy(zero_copy_only=False).astype(np.float64) > 0
+            segments = max(1, round(len(signs) / bits), -(-len(signs) // LONGEST_SEGMENT))
+            cuts = np.arange(segments + 1) * len(signs) // segments
+            codes.append([int(signs[a:b] @ (1 << np.arange(b - a))) for a, b in zip(cuts, cuts[1:])])
         return pa.array(codes, pa.list_(pa.int32()))
 
     return code(vector)
 
 
-def probes(queries: DataFrame, radius: int, segment_bits: int) -> DataFrame:
+def probes(queries: DataFrame, radius: int) -> DataFrame:
     """``asked``, ``size``, ``segment`` and ``value``: each segment of the
-    queries with every choice of ``radius`` bits flipped."""
-    found = queries.select("asked", "size", F.posexplode("asked").alias("segment", "value"), F.lit(-1).alias("last"))
+    queries with every choice of ``radius`` bits flipped. ``size`` is the number
+    of bits of the whole code."""
+    cut = lambda k: F.floor(k * F.col("size") / F.size("asked")).cast("int")
+    found = queries.select("asked", "size", F.posexplode("asked").alias("segment", "value"))
+    found = found.withColumn("top", cut(F.col("segment") + 1) - cut(F.col("segment")) - 1).withColumn("last", F.lit(-1))
     for _ in range(radius):
-        later = F.when(F.col("last") < segment_bits - 1, F.sequence(F.col("last") + 1, F.lit(segment_bits - 1)))
-        found = found.select("asked", "size", "segment", "value", F.explode(later).alias("last")).withColumn(
+        later = F.when(F.col("last") < F.col("top"), F.sequence(F.col("last") + 1, "top"))
+        found = found.select("asked", "size", "segment", "value", "top", F.explode(later).alias("last")).withColumn(
             "value", F.col("value").bitwiseXOR(F.call_function("shiftleft", F.lit(1), F.col("last")))
         )
-    return found.drop("last")
+    return found.drop("last", "top")
 
 
 def _nearest_ids(found: DataFrame, count: int) -> DataFrame:
@@ -78,13 +81,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
     has an empty result.
     """
     vectors = vectors.where("vec_id is not null and embedding is not null")
-    segment_bits = segment_length(vectors.count())
+    bits = segment_bits(vectors.count())
     coded = stored(
         vectors.select(
             F.col("vec_id").cast("long").alias("vec_id"),
             F.coalesce(queries, F.lit(False)).alias("asks"),
             F.size("embedding").alias("size"),
-            sign_code(F.col("embedding"), segment_bits).alias("code"),
+            sign_code(F.col("embedding"), bits).alias("code"),
         ).dropDuplicates(["vec_id"])
     )
     # Of equal codes only the first k + 1 ids can ever be among the nearest.
@@ -97,10 +100,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
 
     active = stored(coded.where("asks").select(F.col("code").alias("asked"), "size").distinct().join(totals, "size"))
     best, done = None, []
-    for radius in range(segment_bits + 1):
+    for radius in range(LONGEST_SEGMENT + 1):
         differing = F.zip_with("asked", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         # Spark underestimates the exploded probes and would send them to all tasks.
-        met = probes(active, radius, segment_bits).hint("merge").join(index, ["size", "segment", "value"]).withColumn("differing", differing)
+        met = probes(active, radius).hint("merge").join(index, ["size", "segment", "value"]).withColumn("differing", differing)
         nearest_here = (F.array_min("differing") == radius) & (F.array_position("differing", radius) == F.col("segment") + 1)
         distance = F.aggregate("differing", F.lit(0), lambda total, n: total + n)
         new = met.where(nearest_here).select("asked", "size", distance.alias("distance"), F.explode("ids").alias("vec_id"))
@@ -108,7 +111,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
             new = new.union(best.join(active, ["asked", "size"], "left_semi").select(new.columns))
         best = stored(_nearest_ids(new, k + 1))
         done.append(best)
-        proven = F.size("asked") * (radius + 1) - 1 if radius < segment_bits else F.lit(1 << 30)
+        proven = F.size("asked") * (radius + 1) - 1
         state = best.groupBy("asked", "size").agg(F.count("*").alias("found"), F.max("distance").alias("furthest"))
         enough = state.join(active, ["asked", "size"]).where((F.col("found") == F.col("most")) & ((F.col("furthest") <= proven) | (F.col("most") <= k)))
         done[-1] = best.join(enough.select("asked", "size"), ["asked", "size"], "left_semi")
