@@ -1,266 +1,110 @@
-"""Quantile gradient boosting, trained by Spark tasks that work in step.
+"""Quantile gradient boosting with MLlib trees.
 
 The pinball (quantile) loss is boosted the classic way (Friedman, 2001):
 
 1. start every row at the alpha-quantile of the training labels;
-2. each round, fit a tree to the negative gradient of the pinball loss
-   (``alpha`` above the prediction, ``alpha - 1`` elsewhere) on a seeded
-   share of the features; a row that equals its prediction isn't above it, or
-   a low quantile could never leave the smallest value;
+2. fit trees to the negative gradient of the pinball loss, which is ``alpha``
+   for rows above their prediction and ``alpha - 1`` elsewhere. The constant part
+   doesn't change a split, so the trees are fitted to 1 and 0; a row that equals
+   its prediction isn't above it, or a low quantile could never leave the
+   smallest value;
 3. give each leaf the alpha-quantile of the residuals that fall into it, and
    add it times the learning rate.
 
-Spark deals the training rows to barrier tasks. Each task puts its rows into
-feature bins once and keeps them; per tree level the tasks add up their bin
-counts with ``allGather`` and all choose the same splits from the sums. Only
-counts travel, so the trees don't depend on how the rows were dealt. The
-models of all quantile levels share each exchange. One Spark job grows
-``trees_per_job`` trees; if an executor is lost, Spark repeats that job only.
-Barrier tasks need free slots at the same time and no dynamic allocation.
-
-A model is stored as a table of nodes: ``(tree, node, feature, threshold,
-left, right, value)``.
+A round grows ``trees_per_round`` trees on the same gradient as one MLlib forest,
+whose trees share their passes over the data, and one grouping finds the values
+of all their leaves. Sums of ones are exact, so the trees don't depend on how the
+rows are dealt. Nothing but trees and leaf values reaches the driver; scoring is
+column arithmetic on the forests' leaf numbers.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-import sys
-import zlib
-from base64 import b64decode, b64encode
+import json
+import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
-from pyspark import BarrierTaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship the functions of this module to the Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("tree", T.IntegerType()),
-        T.StructField("node", T.IntegerType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("left", T.IntegerType()),
-        T.StructField("right", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
+
+from shelfcast.sources import layers
 
 
 @dataclass
 class BoostSettings:
-    """Boosting settings. Spark takes about a second for each exchange
-    between tasks, as long as a task takes to count a million rows, so
-    ``rows_per_task`` rows are dealt to a task while there are free slots."""
+    """Boosting settings. A tree of depth 7 has at most 128 leaves."""
 
     n_trees: int = 300
+    trees_per_round: int = 30
     learning_rate: float = 0.03
-    max_leaves: int = 128
-    max_depth: int = 10
+    max_depth: int = 7
     min_rows_per_leaf: int = 20
     column_share: float = 0.7
     max_bins: int = 64
     seed: int = 42
-    trees_per_job: int = 100
-    rows_per_task: int = 1_000_000
 
 
 @dataclass
 class QuantileModel:
+    """``rounds`` has each round's forest and the values of its leaves, by tree
+    and number of the leaf."""
+
     alpha: float
     features: list[str]
     init: float
     learning_rate: float
-    trees: list[dict] = field(default_factory=list)
-
-    def to_rows(self) -> list[tuple]:
-        rows = [(-1, 0, None, None, None, None, float(self.init))]
-        for t, tree in enumerate(self.trees):
-            rows.extend(_node_rows(t, tree["nodes"]))
-        return rows
-
-
-class _Tree:
-    """A tree while it grows. Nodes are numbered so that children follow
-    their parent; ``gain`` is 0 where no split is known."""
-
-    def __init__(self):
-        self.feature, self.bin, self.gain, self.left = [-1], [-1], [0.0], [-1]
-
-    def add_children(self, node: int) -> list[int]:
-        self.left[node] = len(self.gain)
-        for values, empty in ((self.feature, -1), (self.bin, -1), (self.gain, 0.0), (self.left, -1)):
-            values.extend([empty, empty])
-        return [self.left[node], self.left[node] + 1]
-
-    def best_splits(self, max_leaves: int) -> set[int]:
-        """The splits that growing the most useful leaf first would make. A
-        split that is left out stays out when deeper splits become known."""
-        chosen: set[int] = set()
-        waiting = [(-self.gain[0], 0)]
-        while waiting and len(chosen) < max_leaves - 1:
-            gain, node = heapq.heappop(waiting)
-            if gain == 0:
-                break
-            chosen.add(node)
-            if self.left[node] >= 0:
-                for child in (self.left[node], self.left[node] + 1):
-                    heapq.heappush(waiting, (-self.gain[child], child))
-        return chosen
-
-
-def _exchange(values: np.ndarray) -> np.ndarray:
-    """The arrays of all tasks, stacked."""
-    context = BarrierTaskContext.get()
-    if len(context.getTaskInfos()) == 1:
-        return values[None]
-    own = b64encode(zlib.compress(values.tobytes(), 1)).decode()
-    every = [np.frombuffer(zlib.decompress(b64decode(m)), values.dtype) for m in context.allGather(own)]
-    return np.stack(every).reshape(-1, *values.shape)
-
-
-def _bin_counts(bins, above, columns, slot, n_slots, n_bins) -> np.ndarray:
-    """Rows, and rows above their prediction, by open node, feature and bin."""
-    rows = np.flatnonzero(slot >= 0)
-    base = slot[rows] * (2 * n_bins) + above[rows]
-    out = np.empty((n_slots, len(columns), n_bins, 2), dtype=np.int64)
-    for j, column in enumerate(columns):
-        key = base + 2 * bins[column][rows].astype(np.int64)
-        out[:, j] = np.bincount(key, minlength=out[:, j].size).reshape(n_slots, n_bins, 2)
-    out[..., 0] += out[..., 1]
-    return out
-
-
-def _best_bins(counts: np.ndarray, alpha: float, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node the split that lowers the squared error of the gradient most:
-    position of its feature, last bin of the left side, gain (0: none)."""
-    left = counts.cumsum(axis=2)
-    n, total = left[..., 0], left[:, :, -1:, 0]
-    gradient = left[..., 1] + (alpha - 1) * n
-    whole = gradient[:, :, -1:]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = gradient**2 / n + (whole - gradient) ** 2 / (total - n) - whole**2 / total
-    gain = np.where((n >= least) & (total - n >= least) & (gain > 1e-9), gain, 0.0).reshape(len(counts), -1)
-    best = gain.argmax(axis=1)
-    return best // counts.shape[2], best % counts.shape[2], gain[np.arange(len(counts)), best]
-
-
-def _leaf_quantiles(residual: list, leaf: list, n_leaves: int, alphas: list[float], steps: int = 3) -> np.ndarray:
-    """The alpha-quantile of the residuals in each leaf, for all models at
-    once, found by counting rows in ever narrower ranges."""
-    parts = 256
-    ends = np.full((2, len(alphas), n_leaves), np.inf)
-    for i, (r, at) in enumerate(zip(residual, leaf)):
-        np.minimum.at(ends[0, i], at, r)
-        np.minimum.at(ends[1, i], at, -r)
-    low, high = _exchange(ends).min(axis=0)
-    low, high = np.where(np.isfinite(low), low, 0.0), np.where(np.isfinite(high), -high, 0.0)
-    rank = None
-    inside = [np.arange(len(r)) for r in residual]
-    for _ in range(steps):
-        width = np.where(high > low, high - low, 1.0) / parts
-        counts = np.empty((len(alphas), n_leaves, parts), dtype=np.int64)
-        places = []
-        for i, rows in enumerate(inside):
-            at = leaf[i][rows]
-            place = np.clip((residual[i][rows] - low[i][at]) / width[i][at], 0, parts - 1).astype(np.int64)
-            counts[i] = np.bincount(at * parts + place, minlength=n_leaves * parts).reshape(n_leaves, parts)
-            places.append(place)
-        up_to = _exchange(counts).sum(axis=0).cumsum(axis=2)
-        if rank is None:
-            rank = np.maximum(np.ceil(np.array(alphas)[:, None] * up_to[..., -1]), 1)
-        found = (up_to < rank[..., None]).sum(axis=2).clip(max=parts - 1)
-        before = np.take_along_axis(up_to, np.maximum(found - 1, 0)[..., None], axis=2)[..., 0]
-        rank = rank - np.where(found > 0, before, 0)
-        inside = [rows[place == found[i][leaf[i][rows]]] for i, (rows, place) in enumerate(zip(inside, places))]
-        low, high = low + found * width, low + (found + 1) * width
-    return low
-
-
-def _grow(x: np.ndarray, y: np.ndarray, models: list[QuantileModel], cuts: list, s: BoostSettings, last: int):
-    """Grow the trees up to number ``last`` on this task's rows, in step with
-    the other tasks; yields (model position, tree, nodes)."""
-    bins = [np.searchsorted(c, x[:, i]).astype(np.uint8) for i, c in enumerate(cuts)]
-    fitted = [_evaluate(_model_arrays(m), x, m.init, m.learning_rate) for m in models]
-    alphas = [m.alpha for m in models]
-    n_columns = max(1, round(len(cuts) * s.column_share))
-    n_bins = max(len(c) for c in cuts) + 1
-    for t in range(len(models[0].trees), last):
-        trees = [_Tree() for _ in models]
-        columns = [
-            np.sort(np.random.default_rng([s.seed, t, i]).permutation(len(cuts))[:n_columns])
-            for i in range(len(models))
-        ]
-        above = [y > f for f in fitted]
-        node = [np.zeros(len(y), dtype=np.int64) for _ in models]
-        level = [[0] for _ in models]
-        for _ in range(s.max_depth):
-            counts = []
-            for i, tree in enumerate(trees):
-                slots = np.full(len(tree.gain), -1)
-                slots[level[i]] = np.arange(len(level[i]))
-                counts.append(_bin_counts(bins, above[i], columns[i], slots[node[i]], len(level[i]), n_bins))
-            sums = _exchange(np.concatenate(counts)).sum(axis=0)
-            sums = np.split(sums, np.cumsum([len(c) for c in counts])[:-1])
-            for i, tree in enumerate(trees):
-                if not level[i]:
-                    continue
-                for n, column, cut, gain in zip(level[i], *_best_bins(sums[i], alphas[i], s.min_rows_per_leaf)):
-                    tree.feature[n], tree.bin[n], tree.gain[n] = int(columns[i][column]), int(cut), float(gain)
-                chosen = tree.best_splits(s.max_leaves)
-                split = [n for n in level[i] if n in chosen]
-                level[i] = [child for n in split for child in tree.add_children(n)]
-                _descend(node[i], tree, split, bins)
-            if not any(level):
-                break
-        leaves, places = [], []
-        for i, tree in enumerate(trees):
-            chosen = tree.best_splits(s.max_leaves)
-            end = np.arange(len(tree.gain))
-            for n, first in enumerate(tree.left):
-                if first >= 0 and (n not in chosen or end[n] != n):
-                    end[first : first + 2] = end[n]
-            leaf = sorted({int(end[n]) for n in range(len(end)) if end[n] != n or n not in chosen})
-            place = np.zeros(len(end), dtype=np.int64)
-            place[leaf] = np.arange(len(leaf))
-            leaves.append((leaf, chosen))
-            places.append(place[end[node[i]]])
-        size = max(len(leaf) for leaf, _ in leaves)
-        values = _leaf_quantiles([y - f for f in fitted], places, size, alphas)
-        for i, (tree, (leaf, chosen)) in enumerate(zip(trees, leaves)):
-            fitted[i] += s.learning_rate * values[i][places[i]]
-            nodes = {n: {"value": float(v)} for n, v in zip(leaf, values[i])}
-            for n in chosen:
-                nodes[n] = {
-                    "feature": models[i].features[tree.feature[n]],
-                    "threshold": float(cuts[tree.feature[n]][tree.bin[n]]),
-                    "left": tree.left[n],
-                    "right": tree.left[n] + 1,
-                }
-            yield i, t, nodes
-
-
-def _descend(node: np.ndarray, tree: _Tree, split: list[int], bins: list[np.ndarray]) -> None:
-    """Move the rows of the nodes just split to their children."""
-    if not split:
-        return
-    is_split = np.zeros(len(tree.gain), dtype=bool)
-    is_split[split] = True
-    rows = np.flatnonzero(is_split[node])
-    at = node[rows]
-    feature, cut, left = np.array(tree.feature)[at], np.array(tree.bin)[at], np.array(tree.left)[at]
-    value = np.zeros(len(rows), dtype=np.int64)
-    for f in np.unique(feature):
-        of = feature == f
-        value[of] = bins[f][rows[of]]
-    node[rows] = left + (value > cut)
+    rounds: list[tuple[RandomForestRegressionModel, list[list[float]]]] = field(default_factory=list)
+
+
+def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
+    """``df`` with the features as the vector ``_x`` (NULL as 0)."""
+    names = [f"_x_{i}" for i in range(len(features))]
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(n) for c, n in zip(features, names)]
+    return VectorAssembler(inputCols=names, outputCol="_x").transform(df.select("*", *values)).drop(*names)
+
+
+def _with_leaves(df: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
+    """``df`` with ``_leaf``: the number of the leaf it reaches in each tree."""
+    forest.setFeaturesCol("_x").setPredictionCol("").setLeafCol("_leaf")
+    return forest.transform(df).withColumn("_leaf", vector_to_array("_leaf").cast("array<int>"))
+
+
+def _step(values: list[list[float]], learning_rate: float) -> Column:
+    """What a round adds to the prediction of a row with ``_leaf``."""
+    table = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+    reached = F.zip_with("_leaf", table, lambda leaf, tree: tree[leaf])
+    return F.aggregate(reached, F.lit(0.0), lambda total, value: total + value) * learning_rate
+
+
+def _boost(rows: DataFrame, model: QuantileModel, s: BoostSettings) -> QuantileModel:
+    state = rows.withColumn("_f", F.lit(model.init))
+    for first in range(0, s.n_trees, s.trees_per_round):
+        forest = RandomForestRegressor(
+            featuresCol="_x",
+            labelCol="_above",
+            numTrees=min(s.trees_per_round, s.n_trees - first),
+            maxDepth=s.max_depth,
+            minInstancesPerNode=s.min_rows_per_leaf,
+            featureSubsetStrategy=str(s.column_share) if s.column_share < 1 else "all",
+            bootstrap=False,
+            maxBins=s.max_bins,
+            seed=s.seed + first,
+        ).fit(state.withColumn("_above", (F.col("_y") > F.col("_f")).cast("double")))
+        placed = _with_leaves(state, forest)
+        residuals = placed.select((F.col("_y") - F.col("_f")).alias("_r"), F.posexplode("_leaf").alias("_tree", "_at"))
+        values = [[0.0] * (tree.numNodes // 2 + 1) for tree in forest.trees]
+        for row in residuals.groupBy("_tree", "_at").agg(F.percentile_approx("_r", model.alpha).alias("value")).collect():
+            values[row["_tree"]][row["_at"]] = row["value"]
+        model.rounds.append((forest, values))
+        if first + s.trees_per_round < s.n_trees:
+            moved = placed.withColumn("_f", F.col("_f") + _step(values, s.learning_rate))
+            # Written to the shared folder: later rounds don't repeat this one.
+            state = moved.drop("_leaf").checkpoint()
+    return model
 
 
 def fit_quantile_models(
@@ -270,168 +114,81 @@ def fit_quantile_models(
     alphas: list[float],
     settings: BoostSettings | None = None,
 ) -> dict[float, QuantileModel]:
-    """Boost one model per quantile level on ``train`` (feature columns as
-    doubles without NULLs, and the label)."""
+    """Boost one model per quantile level on ``train`` (numeric features and
+    the label). The models are independent, so their jobs run side by side."""
     s = settings or BoostSettings()
-    spark = train.sparkSession
-    base = train.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y"))
-    steps = [i / s.max_bins for i in range(1, s.max_bins)]
-    stats = base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_y", [float(a) for a in alphas], 10_000).alias("init"),
-        *[F.percentile_approx(c, steps, 10_000).alias(f"cut_{i}") for i, c in enumerate(features)],
-    ).first()
-    if not stats["n"]:
+    rows = _assembled(train, features).select("_x", F.col(label).cast("double").alias("_y")).checkpoint()
+    init = rows.agg(F.percentile_approx("_y", [float(a) for a in alphas], 10_000)).first()[0]
+    if init is None:
         raise ValueError("no training rows")
-    cuts = [np.unique(stats[f"cut_{i}"]) for i in range(len(features))]
-    models = [QuantileModel(a, list(features), float(v), s.learning_rate) for a, v in zip(alphas, stats["init"])]
-    tasks = min(math.ceil(stats["n"] / s.rows_per_task), spark.sparkContext.defaultParallelism)
-    dealt = base.repartition(tasks)
-    schema = T.StructType([T.StructField("model", T.IntegerType()), *NODE_SCHEMA.fields])
-
-    while len(models[0].trees) < s.n_trees:
-        last = min(len(models[0].trees) + s.trees_per_job, s.n_trees)
-
-        def grow(batches, last=last):
-            rows = [b.to_numpy(dtype=float) for b in batches]
-            data = np.concatenate([np.empty((0, len(features) + 1)), *rows])
-            first = BarrierTaskContext.get().partitionId() == 0
-            for i, t, nodes in _grow(data[:, :-1], data[:, -1], models, cuts, s, last):
-                if first:
-                    rows = [(i, *row) for row in _node_rows(t, nodes)]
-                    yield pd.DataFrame(rows, columns=schema.names).astype({"left": "Int32", "right": "Int32"})
-
-        grown: dict[tuple[int, int], dict] = {}
-        for row in dealt.mapInPandas(grow, schema, barrier=True).collect():
-            grown.setdefault((row["model"], row["tree"]), {})[row["node"]] = _node(row)
-        for i, t in sorted(grown):
-            models[i].trees.append({"nodes": grown[i, t]})
-    return dict(zip(alphas, models))
-
-
-def _node_rows(tree: int, nodes: dict) -> list[tuple]:
-    return [
-        (tree, nid, n.get("feature"), n.get("threshold"), n.get("left"), n.get("right"), n.get("value"))
-        for nid, n in nodes.items()
-    ]
-
-
-def _node(row) -> dict:
-    if row["feature"] is None:
-        return {"value": row["value"]}
-    return {name: row[name] for name in ("feature", "threshold", "left", "right")}
-
-
-def _model_arrays(model: "QuantileModel") -> list[tuple]:
-    """Each tree as flat numpy arrays (feature index, threshold, children,
-    value) for vectorised evaluation."""
-    index = {f: i for i, f in enumerate(model.features)}
-    out = []
-    for tree in model.trees:
-        nodes = tree["nodes"]
-        size = max(nodes) + 1
-        feat = np.full(size, -1, dtype=np.int64)
-        thr = np.zeros(size)
-        left = np.zeros(size, dtype=np.int64)
-        right = np.zeros(size, dtype=np.int64)
-        val = np.zeros(size)
-        for nid, n in nodes.items():
-            if n.get("feature") is None:
-                val[nid] = n["value"]
-            else:
-                feat[nid] = index[n["feature"]]
-                thr[nid] = n["threshold"]
-                left[nid] = n["left"]
-                right[nid] = n["right"]
-        out.append((feat, thr, left, right, val))
-    return out
-
-
-def _evaluate(arrays: list[tuple], x: np.ndarray, init: float, rate: float) -> np.ndarray:
-    total = np.full(x.shape[0], init, dtype=float)
-    rows = np.arange(x.shape[0])
-    for feat, thr, left, right, val in arrays:
-        node = np.zeros(x.shape[0], dtype=np.int64)
-        while True:
-            f = feat[node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            idx = rows[inner]
-            go_left = x[idx, f[inner]] <= thr[node[inner]]
-            node[idx] = np.where(go_left, left[node[inner]], right[node[inner]])
-        total += rate * val[node]
-    return total
+    models = [QuantileModel(a, list(features), float(v), s.learning_rate) for a, v in zip(alphas, init)]
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        return dict(zip(alphas, pool.map(lambda m: _boost(rows, m, s), models)))
 
 
 def predict(df: DataFrame, models: dict[str, QuantileModel]) -> DataFrame:
     """Add each model's log-scale output as the column it is named by (NULL
-    inputs count as 0).
-
-    Trees are walked with numpy over Arrow batches in one ``mapInPandas`` for
-    all models. Every column of ``df`` passes through it, so select what is
-    needed first."""
-    names = next(iter(models.values())).features
-    arrays = {alias: (_model_arrays(m), m.init, m.learning_rate) for alias, m in models.items()}
-    tmp = [f"__in_{i}" for i in range(len(names))]
-    staged = df.select(
-        "*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(t) for c, t in zip(names, tmp)]
-    )
-    schema = T.StructType([*df.schema.fields, *[T.StructField(alias, T.DoubleType()) for alias in models]])
-
-    def score(batches):
-        for pdf in batches:
-            x = pdf[tmp].to_numpy(dtype=float)
-            out = pdf.drop(columns=tmp)
-            for alias, (trees, init, rate) in arrays.items():
-                out[alias] = _evaluate(trees, x, init, rate)
-            yield out
-
-    return staged.mapInPandas(score, schema)
+    inputs count as 0)."""
+    out = _assembled(df, next(iter(models.values())).features)
+    for name, model in models.items():
+        out = out.withColumn("_f", F.lit(model.init))
+        for forest, values in model.rounds:
+            out = _with_leaves(out, forest).withColumn("_f", F.col("_f") + _step(values, model.learning_rate)).drop("_leaf")
+        out = out.withColumnRenamed("_f", name)
+    return out.drop("_x")
 
 
 # storage
 
-def save_models(spark: SparkSession, models: dict[float, QuantileModel], path: str) -> None:
-    """Store each model as a node table plus one metadata row."""
-    meta = spark.createDataFrame(
-        [
-            (float(a), ",".join(m.features), float(m.init), float(m.learning_rate), len(m.trees))
-            for a, m in models.items()
-        ],
-        "alpha double, features string, init double, learning_rate double, n_trees int",
-    )
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
-    for a, m in models.items():
-        spark.createDataFrame(m.to_rows(), NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{path}/q{int(round(a * 100)):02d}"
-        )
+def save_models(spark: SparkSession, models: dict[float, QuantileModel], path: str, trained_from: str = "") -> None:
+    """Store the models below ``path`` as a new version, with a note of what
+    they were trained from. Readers see it once it is whole."""
+    version = layers.new_version(path)
+    jobs = [(f, posixpath.join(version, f"q{a}", str(r))) for a, m in models.items() for r, (f, _) in enumerate(m.rounds)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda job: job[0].save(job[1]), jobs))
+    rows = [
+        (float(a), m.features, m.init, m.learning_rate, [values for _, values in m.rounds], trained_from) for a, m in models.items()
+    ]
+    schema = "alpha double, features array<string>, init double, learning_rate double, leaves array<array<array<double>>>, trained_from string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(posixpath.join(version, "models"))
+    layers.publish(spark, version)
+
+
+def _stored(spark: SparkSession, path: str) -> tuple[str, dict]:
+    version = layers.current_version(spark, path)
+    if version is None:
+        return "", {}
+    return version, {r["alpha"]: r for r in spark.read.parquet(posixpath.join(version, "models")).collect()}
+
+
+def trained_from(spark: SparkSession, path: str) -> str | None:
+    """What the stored models were trained from; None without any."""
+    return next((r["trained_from"] for r in _stored(spark, path)[1].values()), None)
 
 
 def load_models(spark: SparkSession, path: str, alphas: list[float]) -> dict[float, QuantileModel]:
     """Reload stored models; a missing model is an error naming it."""
-    from shelfcast.sources.layers import table_exists
-
-    if not table_exists(spark, f"{path}/meta"):
+    version, found = _stored(spark, path)
+    if not found:
         raise FileNotFoundError(f"no stored demand models at {path}; train them first")
-    meta = {float(r["alpha"]): r for r in spark.read.parquet(f"{path}/meta").collect()}
-    out = {}
-    for a in alphas:
-        loc = f"{path}/q{int(round(a * 100)):02d}"
-        if a not in meta or not table_exists(spark, loc):
-            raise FileNotFoundError(f"stored demand model for quantile {a} is missing at {loc}")
-        r = meta[a]
-        rows = spark.read.parquet(loc).collect()
-        trees: dict[int, dict] = {}
-        for row in rows:
-            if row["tree"] < 0:
-                continue
-            trees.setdefault(row["tree"], {})[row["node"]] = _node(row)
-        out[a] = QuantileModel(
+    missing = [a for a in alphas if a not in found]
+    if missing:
+        raise FileNotFoundError(f"stored demand models for quantiles {missing} are missing at {version}")
+
+    def load(job: tuple[float, int]) -> RandomForestRegressionModel:
+        return RandomForestRegressionModel.load(posixpath.join(version, f"q{job[0]}", str(job[1])))
+
+    jobs = [(a, r) for a in alphas for r in range(len(found[a]["leaves"]))]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        forests = dict(zip(jobs, pool.map(load, jobs)))
+    return {
+        a: QuantileModel(
             a,
-            r["features"].split(","),
-            float(r["init"]),
-            float(r["learning_rate"]),
-            [{"nodes": trees[t]} for t in sorted(trees)],
+            list(found[a]["features"]),
+            found[a]["init"],
+            found[a]["learning_rate"],
+            [(forests[a, r], values) for r, values in enumerate(found[a]["leaves"])],
         )
-    return out
+        for a in alphas
+    }

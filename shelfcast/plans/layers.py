@@ -147,9 +147,7 @@ def full_refresh(
 
 def _ensure(spark: SparkSession, data_dir: str, root: str, layer: str) -> None:
     """Build ``layer`` if any of its tables is missing below ``root``."""
-    missing = [
-        t for t in LAYER_TABLES[layer] if not io.table_exists(spark, io.table_location(root, t))
-    ]
+    missing = [t for t in LAYER_TABLES[layer] if not io.has_table(spark, root, t)]
     if missing:
         idx = LAYER_ORDER.index(layer)
         if idx > 0:

@@ -64,9 +64,7 @@ def train_demand_models(
     models = boosting.fit_quantile_models(
         _train_rows(split), FORECAST_FEATURES, "label", DEMAND_ALPHAS, s
     )
-    path = _models_dir(spark, data_dir, "demand")
-    boosting.save_models(spark, models, path)
-    layers.write_marker(spark, f"{path}/trained_from", _fingerprint(spark, data_dir, repr(s)))
+    boosting.save_models(spark, models, _models_dir(spark, data_dir, "demand"), _fingerprint(spark, data_dir, repr(s)))
     return models, split
 
 
@@ -78,8 +76,7 @@ def stored_demand_models(
     same settings."""
     s = settings or BoostSettings()
     path = _models_dir(spark, data_dir, "demand")
-    stored = layers.read_marker(spark, f"{path}/trained_from")
-    if stored != _fingerprint(spark, data_dir, repr(s)):
+    if boosting.trained_from(spark, path) != _fingerprint(spark, data_dir, repr(s)):
         train_demand_models(spark, data_dir, s)
     return boosting.load_models(spark, path, DEMAND_ALPHAS)
 
@@ -208,32 +205,32 @@ def elasticity_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.elasticity_design(Tables(spark, data_dir).ml_features)
 
 
-def train_elasticity(spark: SparkSession, data_dir: str) -> str:
-    """Fit and store all category regressions; returns the model folder."""
+def train_elasticity(spark: SparkSession, data_dir: str) -> None:
+    """Fit and store all category regressions, with what they were fitted from."""
     design = elasticity.elasticity_design(Tables(spark, data_dir).stored_features)
     fits = elasticity.fit_categories(design)
-    path = _models_dir(spark, data_dir, "elasticity")
-    fits.write.mode("overwrite").parquet(path)
-    summary = elasticity.elasticity_summary(spark.read.parquet(path))
+    inputs = F.lit(_fingerprint(spark, data_dir, "elasticity"))
+    root = _models_dir(spark, data_dir, "")
+    layers.write_table(fits.withColumn("trained_from", inputs), root, "elasticity")
+    summary = elasticity.elasticity_summary(layers.read_table(spark, root, "elasticity"))
     layers.write_csv_report(
         summary,
         _reports_dir(spark, data_dir, "elasticity_summary"),
         order_by=["price_elasticity", "l1_category_id"],
     )
-    layers.write_marker(spark, f"{path}_trained_from", _fingerprint(spark, data_dir, "elasticity"))
-    return path
 
 
 def stored_elasticity_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category regressions, fitted first unless the stored ones come
     from the same input files."""
-    path = _models_dir(spark, data_dir, "elasticity")
-    stored = layers.read_marker(spark, f"{path}_trained_from")
-    if stored != _fingerprint(spark, data_dir, "elasticity"):
-        train_elasticity(spark, data_dir)
-    if not layers.table_exists(spark, path):
-        raise FileNotFoundError(f"no stored elasticity models at {path}")
-    return spark.read.parquet(path)
+    root, inputs = _models_dir(spark, data_dir, ""), _fingerprint(spark, data_dir, "elasticity")
+    if layers.has_table(spark, root, "elasticity"):
+        fits = layers.read_table(spark, root, "elasticity")
+        other = fits.where(F.col("trained_from") != inputs)
+        if other.isEmpty():
+            return fits.drop("trained_from")
+    train_elasticity(spark, data_dir)
+    return layers.read_table(spark, root, "elasticity").drop("trained_from")
 
 
 def elasticity_training(spark: SparkSession, data_dir: str) -> DataFrame:

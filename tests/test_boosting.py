@@ -11,7 +11,7 @@ from shelfcast.operators.boosting import BoostSettings
 
 FEATURES = ["size", "noise", "constant"]
 ALPHAS = [0.1, 0.5, 0.9]
-SMALL = BoostSettings(n_trees=30, learning_rate=0.2, max_leaves=8, trees_per_job=20, rows_per_task=10_000)
+SMALL = BoostSettings(n_trees=30, learning_rate=0.2, max_depth=3, trees_per_round=4)
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +36,9 @@ def _loss(actual, forecast, alpha):
 def test_quantiles_fit_better_than_constants(rows, models):
     found = boosting.predict(rows, {f"q{a}": models[a] for a in ALPHAS}).toPandas()
     for a in ALPHAS:
-        assert len(models[a].trees) == SMALL.n_trees
-        assert all(len(t["nodes"]) <= 2 * SMALL.max_leaves - 1 for t in models[a].trees)
+        trees = [tree for forest, _ in models[a].rounds for tree in forest.trees]
+        assert len(trees) == SMALL.n_trees
+        assert all(tree.numNodes <= 2 * 2**SMALL.max_depth - 1 for tree in trees)
         assert _loss(found.y, found[f"q{a}"], a) < 0.8 * _loss(found.y, found.y.quantile(a), a)
         assert (found.y < found[f"q{a}"]).mean() <= a + 0.1
         assert (found.y <= found[f"q{a}"] + 1e-6).mean() >= a - 0.1
@@ -45,13 +46,14 @@ def test_quantiles_fit_better_than_constants(rows, models):
     assert found[found["size"] == 9]["q0.1"].min() > math.log1p(2)
 
 
-def test_trees_do_not_depend_on_the_number_of_tasks(rows):
-    few = BoostSettings(**{**vars(SMALL), "n_trees": 2, "max_depth": 3})
-    dealt = BoostSettings(**{**vars(few), "rows_per_task": 800})
+def test_trees_do_not_depend_on_how_rows_are_dealt(rows):
+    few = BoostSettings(**{**vars(SMALL), "n_trees": 8})
     once = boosting.fit_quantile_models(rows, FEATURES, "y", ALPHAS, few)
-    again = boosting.fit_quantile_models(rows.orderBy("noise"), FEATURES, "y", ALPHAS, dealt)
+    again = boosting.fit_quantile_models(rows.repartition(5).orderBy("noise"), FEATURES, "y", ALPHAS, few)
     for a in ALPHAS:
-        assert again[a].trees == once[a].trees
+        for (forest, leaves), (other, other_leaves) in zip(once[a].rounds, again[a].rounds, strict=True):
+            assert forest.toDebugString.split("\n")[1:] == other.toDebugString.split("\n")[1:]
+            assert leaves == other_leaves
 
 
 def test_stored_models_predict_the_same(spark, rows, models, scratch):
@@ -59,6 +61,7 @@ def test_stored_models_predict_the_same(spark, rows, models, scratch):
     loaded = boosting.load_models(spark, scratch, ALPHAS)
     both = boosting.predict(rows, {"kept": models[0.5], "loaded": loaded[0.5]})
     assert both.where("kept != loaded").count() == 0
+    assert boosting.trained_from(spark, scratch) == ""
 
 
 def test_missing_models_are_named(spark, scratch):
