@@ -1,16 +1,17 @@
 """Price elasticity: one pooled log-log demand regression per l1 category.
 
-The fit never ships a category's rows to one worker. Spark aggregates, per
-category, the means and then the centred sums of squares and cross-products
-of the regressors and target (a fixed-size set of numbers per category,
-whatever the row count). Each category's small normal-equation system is
-then solved in ``applyInPandas`` with a pseudo-inverse, which gives the
-minimum-norm least-squares solution when the design is collinear.
+The fit never ships a category's rows to one worker. Every task reads its rows
+once and sends, per category, their number, means and centred cross-products: a
+fixed-size set of numbers, whatever the row count. ``applyInPandas`` merges a
+category's sets and solves the small normal-equation system with a
+pseudo-inverse, which gives the minimum-norm least-squares solution when the
+design is collinear.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -89,41 +90,38 @@ def elasticity_design(features: DataFrame) -> DataFrame:
     )
 
 
-def _cross_products(design: DataFrame, min_obs: int) -> DataFrame:
-    """Per category: row count, means, and centred cross-products of the
-    regressors (NULL dummy as 0) and the target."""
-    x = [F.coalesce(F.col(t).cast("double"), F.lit(0.0)).alias(t) for t in ALL_TERMS]
-    rows = design.select(
-        "l1_category_id",
-        F.col("target").cast("double").alias("target"),
-        *x,
-        *[F.col(t).isNotNull().alias(f"_in_{t}") for t in DOW_TERMS + MONTH_TERMS],
-    )
-    means = rows.groupBy("l1_category_id").agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.avg("target").alias("_m_target"),
-        (F.min("target") == F.max("target")).alias("_constant"),
-        *[F.avg(t).alias(f"_m_{t}") for t in ALL_TERMS],
-        *[F.max(f"_in_{t}").alias(f"_in_{t}") for t in DOW_TERMS + MONTH_TERMS],
-    ).where(F.col("n_obs") >= min_obs)
-    # Category-sized table; adaptive execution broadcasts it when small.
-    centred = rows.drop(*[f"_in_{t}" for t in DOW_TERMS + MONTH_TERMS]).join(
-        means.select("l1_category_id", "_m_target", *[f"_m_{t}" for t in ALL_TERMS]),
-        "l1_category_id",
-    )
-    # Centred row vector (regressors, then target). Each row is expanded to
-    # one entry per regressor; summing that entry times the whole vector per
-    # (category, regressor) gives one row of the cross-product matrix, so the
-    # aggregation holds 25 sums instead of 325 and stays in generated code.
-    vec = F.array(*[F.col(t) - F.col(f"_m_{t}") for t in ALL_TERMS], F.col("target") - F.col("_m_target"))
-    k = len(ALL_TERMS) + 1
-    expanded = centred.select(
-        "l1_category_id", F.posexplode(vec).alias("_i", "_xi"), vec.alias("_v")
-    )
-    products = expanded.groupBy("l1_category_id", "_i").agg(
-        *[F.sum(F.col("_xi") * F.col("_v")[j]).alias(f"_s{j}") for j in range(k)]
-    )
-    return products.join(means, "l1_category_id")
+MOMENT_SCHEMA = (
+    "l1_category_id int, n_obs bigint, means array<double>, products array<double>, "
+    "lowest double, highest double, active array<boolean>"
+)
+
+
+def _merged(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and centred cross-products of several sets of rows
+    together (Chan, Golub and LeVeque, 1979)."""
+    n = sum(p[0] for p in parts)
+    mean = sum(p[0] * p[1] for p in parts) / n
+    return n, mean, sum(m + c * np.outer(own - mean, own - mean) for c, own, m in parts)
+
+
+def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The moments of a task's rows, one row per category."""
+    found: dict[int, tuple] = {}
+    for pdf in batches:
+        for category, rows in pdf.groupby("l1_category_id"):
+            values = rows[[*ALL_TERMS, "target"]].to_numpy(dtype=float)
+            # A dummy is NULL in all rows of a category or in none.
+            active = ~np.isnan(values[0])
+            values = np.nan_to_num(values)
+            mean = values.mean(axis=0)
+            moments = len(values), mean, (values - mean).T @ (values - mean)
+            low, high = values[:, -1].min(), values[:, -1].max()
+            if category in found:
+                old, old_low, old_high, _ = found[category]
+                moments, low, high = _merged([old, moments]), min(low, old_low), max(high, old_high)
+            found[category] = moments, low, high, active
+    rows = [(k, n, mean, m.ravel(), low, high, active) for k, ((n, mean, m), low, high, active) in found.items()]
+    yield pd.DataFrame(rows, columns=["l1_category_id", "n_obs", "means", "products", "lowest", "highest", "active"])
 
 
 COEF_SCHEMA = "l1_category_id int, term string, coefficient double, r2 double, n_obs bigint"
@@ -149,38 +147,35 @@ def _minimum_norm(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
     return coef
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Minimum-norm least squares from one category's centred moments
-    (one input row per regressor or target index)."""
+def _solve(parts: pd.DataFrame, min_obs: int) -> pd.DataFrame:
+    """Minimum-norm least squares from one category's moments, one input row
+    per task that had rows of it."""
     k = len(ALL_TERMS)
-    rows = pdf.sort_values("_i")
-    m = rows[[f"_s{j}" for j in range(k + 1)]].to_numpy(dtype=float)
-    xx, xy, yy = m[:k, :k], m[:k, k], float(m[k, k])
-    first = rows.iloc[0]
-    active = [
-        i for i, t in enumerate(ALL_TERMS) if t in BASE_TERMS or bool(first[f"_in_{t}"])
-    ]
-    a_xx = xx[np.ix_(active, active)]
-    a_xy = xy[active]
-    if bool(first["_constant"]):
+    columns = ["l1_category_id", "term", "coefficient", "r2", "n_obs"]
+    sets = [(n, np.array(mean), np.array(m).reshape(k + 1, k + 1)) for n, mean, m in zip(parts.n_obs, parts.means, parts.products)]
+    n, means, m = _merged(sets)
+    if n < min_obs:
+        return pd.DataFrame([], columns=columns)
+    flags = parts.active.iloc[0]
+    active = [i for i, t in enumerate(ALL_TERMS) if t in BASE_TERMS or flags[i]]
+    a_xx, a_xy, yy = m[np.ix_(active, active)], m[active, k], float(m[k, k])
+    if parts.lowest.min() == parts.highest.max():
         # The intercept alone fits a constant target exactly.
         coef, r2 = np.zeros(len(active)), 1.0
     else:
         coef = _minimum_norm(a_xx, a_xy)
         r2 = 1.0 - max(yy - 2.0 * coef @ a_xy + coef @ a_xx @ coef, 0.0) / yy
-    means = np.array([first[f"_m_{ALL_TERMS[i]}"] for i in active], dtype=float)
-    intercept = float(first["_m_target"] - coef @ means)
-    cat = int(first["l1_category_id"])
-    n = int(first["n_obs"])
-    out = [(cat, "intercept", intercept, r2, n)]
-    out += [(cat, ALL_TERMS[i], float(coef[idx]), r2, n) for idx, i in enumerate(active)]
-    return pd.DataFrame(out, columns=["l1_category_id", "term", "coefficient", "r2", "n_obs"])
+    category = int(parts.l1_category_id.iloc[0])
+    out = [(category, "intercept", float(means[k] - coef @ means[active]), r2, n)]
+    out += [(category, ALL_TERMS[i], float(c), r2, n) for i, c in zip(active, coef)]
+    return pd.DataFrame(out, columns=columns)
 
 
 def fit_categories(design: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:
     """All coefficients of every category fit, with its R² and row count."""
-    moments = _cross_products(design, min_obs)
-    return moments.groupBy("l1_category_id").applyInPandas(_solve, COEF_SCHEMA)
+    rows = design.select("l1_category_id", *[F.col(t).cast("double").alias(t) for t in [*ALL_TERMS, "target"]])
+    moments = rows.mapInPandas(_moments, MOMENT_SCHEMA)
+    return moments.groupBy("l1_category_id").applyInPandas(lambda parts: _solve(parts, min_obs), COEF_SCHEMA)
 
 
 def elasticity_coefficients(fits: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ route picks the answer columns.
 In the streaming job repeated log rows are dropped by request id in the
 checkpointed state store, so a repeat that arrives in a later micro-batch or
 after a restart is still recognised, in whatever order the log is written.
-The state is sharded by request id across the shuffle partitions (use the
-RocksDB state store provider for very large logs). A caller that knows the
+The state is sharded by request id across the shuffle partitions and kept on
+disk by RocksDB, so the log may outgrow the executors' memory. A caller that knows the
 log is close to time order can pass ``late_limit`` to bound the state with a
 watermark instead; requests later than that limit are then dropped.
 """
@@ -27,6 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators import policy
 from shelfcast.sources.schemas import API_REQUESTS
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ANSWER_COLUMNS = [
     "request_id",
     "route",
@@ -197,4 +200,11 @@ def start_request_answers(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A query takes its state store from the session as it starts, or from its
+    # checkpoint if it was started before.
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PROVIDER, before)
