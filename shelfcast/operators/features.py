@@ -145,9 +145,13 @@ ML_FEATURE_COLUMNS = [
 ]
 
 
-def ml_features(daily: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
+SEGMENT_COLUMNS = ["abc_class", "xyz_class", "abc_xyz_class", "demand_cov"]
+
+
+def ml_features(daily: DataFrame, products: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """The 42-column model feature table, one row per product-day of a
-    product that is in both the product dimension and the segment table.
+    product in the product dimension. Without ``segments`` it lacks the four
+    class columns; every sold product has a class, so the rows are the same.
 
     ``products`` is the core product dimension (with ``first_sale_date``) and
     ``segments`` the ABC-XYZ table. Both are product-grained, so the joins
@@ -180,22 +184,11 @@ def ml_features(daily: DataFrame, products: DataFrame, segments: DataFrame) -> D
         "brand_name",
         "first_sale_date",
     )
-    seg = segments.select(
-        "product_id",
-        "abc_class",
-        "xyz_class",
-        "abc_xyz_class",
-        F.col("cov").alias("demand_cov"),
-    )
-    joined = windowed.join(dim, "product_id").join(seg, "product_id")
-    return joined.select(
-        *[
-            F.datediff("sale_date", "first_sale_date").alias("product_age_days")
-            if c == "product_age_days"
-            else F.col(c)
-            for c in ML_FEATURE_COLUMNS
-        ]
-    )
+    joined = windowed.join(dim, "product_id").withColumn("product_age_days", F.datediff("sale_date", "first_sale_date"))
+    if segments is None:
+        return joined.select(*[c for c in ML_FEATURE_COLUMNS if c not in SEGMENT_COLUMNS])
+    classes = segments.withColumnRenamed("cov", "demand_cov").select("product_id", *SEGMENT_COLUMNS)
+    return joined.join(classes, "product_id").select(*ML_FEATURE_COLUMNS)
 
 
 def latest_features(features: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """The table graph of one refresh, built lazily from a raw-data folder.
 
 ``Tables(spark, data_dir)`` exposes every derived table as a property; a
-property is built on first use. Plans start at the raw Parquet scans; where
-several branches need the daily facts with different columns, column
-pruning gives each branch a lighter aggregate (only the window branch
-computes the distinct counts). Training jobs read the feature table many
-times; for them it is written once as a Parquet table in the session's shared
-folder and read back, which also cuts its lineage. The layer jobs in
-``shelfcast.plans.layers`` write every table instead.
+property is built on first use. Plans start at the raw Parquet scans. The
+classed feature table needs the daily facts in several branches, so they are
+written once to the session's shared folder and the order lines are scanned
+once. Training jobs read the feature table many times; for them it is written
+too, which also cuts its lineage. The layer jobs in ``shelfcast.plans.layers``
+write every table instead.
 """
 
 from __future__ import annotations
@@ -88,9 +87,21 @@ class Tables:
     def geo_demand_index(self) -> DataFrame:
         return segments.geo_demand_index(self.sales_daily, self.sales_daily_city)
 
+    @cached_property
+    def stored_daily(self) -> DataFrame:
+        """The daily facts, written once for tables that use them repeatedly."""
+        return materialise(self.spark, self.sales_daily, self.data_dir, "sales_daily")
+
     @cached_property
     def ml_features(self) -> DataFrame:
-        return features.ml_features(self.sales_daily, self.products, self.abc_xyz)
+        products = daily.product_dimension(self.products_cleaned, self.stored_daily)
+        return features.ml_features(self.stored_daily, products, segments.abc_xyz(self.stored_daily))
+
+    @cached_property
+    def plain_features(self) -> DataFrame:
+        """The feature table without class columns, which need no ranking of
+        all products."""
+        return features.ml_features(self.sales_daily, self.products)
 
     @cached_property
     def stored_features(self) -> DataFrame:

@@ -168,7 +168,7 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units per day across all products with features."""
-    return profiling.daily_demand(Tables(spark, data_dir).ml_features)
+    return profiling.daily_demand(Tables(spark, data_dir).plain_features)
 
 
 # profiling and exploration
@@ -222,7 +222,7 @@ def mean_demand_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, weekly pattern and residual of total daily demand."""
-    totals = profiling.daily_demand(Tables(spark, data_dir).ml_features)
+    totals = profiling.daily_demand(Tables(spark, data_dir).plain_features)
     return profiling.seasonal_decomposition(totals, period=7)
 
 
@@ -233,17 +233,17 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of distinct daily prices per product."""
-    return profiling.price_variation(Tables(spark, data_dir).ml_features)
+    return profiling.price_variation(Tables(spark, data_dir).plain_features)
 
 
 def price_varying_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of products with more than three distinct prices."""
-    return profiling.price_varying_rows(Tables(spark, data_dir).ml_features)
+    return profiling.price_varying_rows(Tables(spark, data_dir).plain_features)
 
 
 def price_demand_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of price-varying rows for a scatter view."""
-    rows = profiling.price_varying_rows(Tables(spark, data_dir).ml_features)
+    rows = profiling.price_varying_rows(Tables(spark, data_dir).plain_features)
     return profiling.uniform_sample(
         rows.select("sale_date", "product_id", "avg_selling_price", "total_quantity"),
         n,
@@ -270,21 +270,21 @@ def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 model inputs (NULL as 0) and the log label per feature row."""
-    return forecasting.training_matrix(Tables(spark, data_dir).ml_features)
+    return forecasting.training_matrix(Tables(spark, data_dir).plain_features)
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test mark per feature row; test is the last 30 days."""
-    return forecasting.time_split(Tables(spark, data_dir).ml_features, holdout_days=30)
+    return forecasting.time_split(Tables(spark, data_dir).plain_features, holdout_days=30)
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three expanding-window folds over the training dates."""
-    split = forecasting.with_split(Tables(spark, data_dir).ml_features, holdout_days=30)
+    split = forecasting.with_split(Tables(spark, data_dir).plain_features, holdout_days=30)
     return forecasting.time_series_folds(split, n_splits=3)
 
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of repeating demand from seven sales rows back."""
-    split = forecasting.with_split(Tables(spark, data_dir).ml_features, holdout_days=30)
+    split = forecasting.with_split(Tables(spark, data_dir).plain_features, holdout_days=30)
     return forecasting.naive_baseline(split)
