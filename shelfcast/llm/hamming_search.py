@@ -7,7 +7,8 @@ it, every code that differs in fewer than segments * (r + 1) bits has been met,
 so a query leaves as soon as its k nearest codes lie below that bound.
 
 A code is compared only in the round and segment of its smallest difference,
-that is once per query. Between rounds a query keeps its nearest ids alone.
+that is once per query. Between rounds a query keeps its nearest ids alone; the
+furthest of them tells how many segments its next round has to look up.
 """
 
 from __future__ import annotations
@@ -50,11 +51,11 @@ def sign_code(vector: Column, bits: int) -> Column:
 
 
 def probes(queries: DataFrame, radius: int) -> DataFrame:
-    """``asked``, ``size``, ``segment`` and ``value``: each segment of the
-    queries with every choice of ``radius`` bits flipped. ``size`` is the number
-    of bits of the whole code."""
+    """``asked``, ``size``, ``segment`` and ``value``: the first ``needed``
+    segments of the queries with every choice of ``radius`` bits flipped. ``size``
+    is the number of bits of the whole code."""
     cut = lambda k: F.floor(k * F.col("size") / F.size("asked")).cast("int")
-    found = queries.select("asked", "size", F.posexplode("asked").alias("segment", "value"))
+    found = queries.select("asked", "size", "needed", F.posexplode("asked").alias("segment", "value")).where("segment < needed")
     found = found.withColumn("top", cut(F.col("segment") + 1) - cut(F.col("segment")) - 1).withColumn("last", F.lit(-1))
     for _ in range(radius):
         later = F.when(F.col("last") < F.col("top"), F.sequence(F.col("last") + 1, "top"))
@@ -98,7 +99,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
     # How many ids a query can find at most: one row per vector length.
     totals = codes.groupBy("size").agg(F.least(F.sum(F.size("ids")), F.lit(k + 1)).alias("most"))
 
-    active = stored(coded.where("asks").select(F.col("code").alias("asked"), "size").distinct().join(totals, "size"))
+    active = stored(coded.where("asks").select(F.col("code").alias("asked"), "size").distinct().join(totals, "size").withColumn("needed", F.size("asked")))
     best, done = None, []
     for radius in range(LONGEST_SEGMENT + 1):
         differing = F.zip_with("asked", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
@@ -110,12 +111,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
         if best is not None:
             new = new.union(best.join(active, ["asked", "size"], "left_semi").select(new.columns))
         best = stored(_nearest_ids(new, k + 1))
-        done.append(best)
-        proven = F.size("asked") * (radius + 1) - 1
         state = best.groupBy("asked", "size").agg(F.count("*").alias("found"), F.max("distance").alias("furthest"))
-        enough = state.join(active, ["asked", "size"]).where((F.col("found") == F.col("most")) & ((F.col("furthest") <= proven) | (F.col("most") <= k)))
-        done[-1] = best.join(enough.select("asked", "size"), ["asked", "size"], "left_semi")
-        active = stored(active.join(enough, ["asked", "size"], "left_anti"))
+        # A code that no lookup has met differs in more bits than this.
+        proven = F.size("asked") * radius + F.col("needed") - 1
+        full = F.coalesce(F.col("found") == F.col("most"), F.lit(False))
+        checked = stored(
+            active.join(state, ["asked", "size"], "left")
+            .withColumn("over", full & ((F.col("furthest") <= proven) | (F.col("most") <= k)))
+            .withColumn("needed", F.when(full, F.least(F.size("asked"), F.col("furthest") + 1 - F.size("asked") * (radius + 1))).otherwise(F.size("asked")))
+        )
+        done.append(best.join(checked.where("over"), ["asked", "size"], "left_semi"))
+        active = checked.where("not over").select("asked", "size", "most", "needed")
         if active.isEmpty():
             break
 

@@ -39,8 +39,10 @@ def test_lengths_nulls_and_few_rows(spark):
 
 def test_probes_flip_every_choice_of_bits(spark):
     # Nine bits in two segments: four and five bits long.
-    queries = spark.createDataFrame([([5, 3], 9)], "asked array<int>, size int")
+    queries = spark.createDataFrame([([5, 3], 9, 2)], "asked array<int>, size int, needed int")
     for radius in range(6):
         found = [tuple(r) for r in hamming_search.probes(queries, radius).select("segment", "value").collect()]
         expected = {(s, own ^ m) for s, own, n in ((0, 5, 4), (1, 3, 5)) for m in range(1 << n) if m.bit_count() == radius}
         assert len(found) == len(set(found)) and set(found) == expected
+    first = hamming_search.probes(queries.withColumn("needed", F.lit(1)), 1).select("segment", "value").collect()
+    assert {tuple(r) for r in first} == {(0, 5 ^ 1 << b) for b in range(4)}
