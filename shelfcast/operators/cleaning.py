@@ -155,6 +155,39 @@ def consistency_checks(raw: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _without_cost_only(lines: DataFrame) -> DataFrame:
+    """Lines that staging would keep if they had a cost."""
+    return lines.where(
+        F.col("total_weighted_landing_price").isNull()
+        & F.col("date_").isNotNull()
+        & F.col("product_id").isNotNull()
+        & (F.col("procured_quantity") > 0)
+        & (F.col("unit_selling_price") >= 0)
+    )
+
+
+def landing_cost_from_price(raw: DataFrame) -> DataFrame:
+    """Estimate missing line costs as a share of the line's value.
+
+    The share is the cost over the value of the product's kept lines; for a
+    product without any, or with worthless ones, that of all products. Repeated
+    lines count once.
+    """
+    lines = raw.dropDuplicates(["id"])
+    cost, value = F.col("total_weighted_landing_price"), F.col("unit_selling_price") * F.col("procured_quantity")
+    kept = lines.where(
+        (cost >= 0) & F.col("date_").isNotNull() & (F.col("procured_quantity") > 0) & (F.col("unit_selling_price") >= 0)
+    )
+    sums = kept.where("product_id is not null").groupBy("product_id").agg(F.sum(cost).alias("_cost"), F.sum(value).alias("_value"))
+    share = lambda c, v: F.try_divide(c.cast("double"), v.cast("double"))
+    overall = sums.agg(share(F.sum("_cost"), F.sum("_value")).alias("_overall")).withColumn("_one", F.lit(1))
+    own = sums.select("product_id", share(F.col("_cost"), F.col("_value")).alias("_own"))
+    missing = _without_cost_only(lines).select("id", "product_id", value.cast("double").alias("_line"), F.lit(1).alias("_one"))
+    # The overall share is one row.
+    shares = missing.join(own, "product_id", "left").join(F.broadcast(overall), "_one").withColumn("cost_share", F.coalesce("_own", "_overall"))
+    return shares.select("id", "product_id", "cost_share", (F.col("cost_share") * F.col("_line")).alias("estimated_landing_cost"))
+
+
 def impute_landing_cost(raw: DataFrame) -> DataFrame:
     """Fill missing line costs from the product's mean line cost.
 
@@ -172,13 +205,7 @@ def impute_landing_cost(raw: DataFrame) -> DataFrame:
             )
         )
     )
-    missing = lines.where(
-        cost.isNull()
-        & F.col("date_").isNotNull()
-        & F.col("product_id").isNotNull()
-        & (F.col("procured_quantity") > 0)
-        & (F.col("unit_selling_price") >= 0)
-    ).select("id", "product_id")
+    missing = _without_cost_only(lines).select("id", "product_id")
     return missing.join(means, "product_id", "left").select(
         "id", "product_id", "imputed_landing_cost"
     )

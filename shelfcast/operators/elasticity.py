@@ -225,3 +225,35 @@ def elasticity_lookup(summary: DataFrame, ids: DataFrame, id_col: str = "categor
     when it is small."""
     s = summary.select(F.col("l1_category_id").alias(id_col), F.col("price_elasticity").alias("elasticity"))
     return ids.join(s, id_col, "left")
+
+
+PRICE_CHANGES = range(-20, 21, 5)
+
+
+def price_scenarios(products: DataFrame) -> DataFrame:
+    """Units, revenue and profit a day of each product after price changes of
+    -20% to +20%.
+
+    ``products`` has product_id, price, unit_cost, demand_q50 and
+    price_elasticity. The regressions relate ln(1 + units) to ln(1 + price), so
+    the elasticity is applied to these.
+    """
+    changed = products.withColumn("change_pct", F.explode(F.array(*[F.lit(c) for c in PRICE_CHANGES])))
+    new_price = F.col("price") * (1 + F.col("change_pct") / 100)
+    ratio = (1 + F.col("new_price")) / (1 + F.col("price"))
+    units = F.greatest((1 + F.col("demand_q50")) * F.pow(ratio, "price_elasticity") - 1, F.lit(0.0))
+    return (
+        changed.withColumn("new_price", new_price)
+        .withColumn("expected_units", F.when(F.col("change_pct") == 0, F.col("demand_q50")).otherwise(units))
+        .select(
+            "product_id",
+            "change_pct",
+            "new_price",
+            "unit_cost",
+            "price_elasticity",
+            "demand_q50",
+            "expected_units",
+            (F.col("new_price") * F.col("expected_units")).alias("revenue"),
+            ((F.col("new_price") - F.col("unit_cost")) * F.col("expected_units")).alias("profit"),
+        )
+    )

@@ -55,6 +55,11 @@ def impute_landing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_landing_cost(Tables(spark, data_dir).raw_sales)
 
 
+def landing_cost_from_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing line costs as the product's share of cost in price."""
+    return cleaning.landing_cost_from_price(Tables(spark, data_dir).raw_sales)
+
+
 def impute_brand_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-frequent brand and per-brand manufacturer in place of 'unknown'."""
     return cleaning.impute_brand_manufacturer(Tables(spark, data_dir).products_cleaned)

@@ -135,14 +135,16 @@ def predict_demand(spark: SparkSession, data_dir: str, settings: BoostSettings |
     return newest_forecasts(spark, data_dir)
 
 
-def newest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_forecasts(spark: SparkSession, data_dir: str, latest: DataFrame | None = None) -> DataFrame:
     """Next-day low, median and high demand per product from its newest
     feature row. Only loads models; a missing one is an error that names it.
 
     The newest observed row is scored as it is and labelled with the next
-    day; its lags and calendar are not advanced."""
+    day; its lags and calendar are not advanced. ``latest`` has the rows to score,
+    by default those of all products."""
     models = boosting.load_models(spark, _models_dir(spark, data_dir, "demand"), DEMAND_ALPHAS)
-    return _score(Tables(spark, data_dir).latest_features, models, floor=True).select(
+    rows = Tables(spark, data_dir).latest_features if latest is None else latest
+    return _score(rows, models, floor=True).select(
         "product_id",
         F.date_add("sale_date", 1).alias("prediction_date"),
         "demand_q10",
@@ -257,10 +259,13 @@ def elasticity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # advice
 
-def _advice_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest feature row, stored forecasts and category elasticity per product."""
-    forecasts = predict_demand(spark, data_dir)
-    latest = Tables(spark, data_dir).latest_features.select(
+def _advice_inputs(spark: SparkSession, data_dir: str, newest: DataFrame | None = None) -> DataFrame:
+    """Newest feature row, forecasts and category elasticity per product, or of
+    those in ``newest`` only."""
+    stored_demand_models(spark, data_dir)
+    newest = Tables(spark, data_dir).latest_features if newest is None else newest
+    forecasts = newest_forecasts(spark, data_dir, newest)
+    latest = newest.select(
         "product_id",
         "l1_category_id",
         F.concat("abc_class", "xyz_class").alias("abc_xyz"),
@@ -283,10 +288,13 @@ def _advice_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replenishment_advice(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def replenishment_advice(
+    spark: SparkSession, data_dir: str, newest: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Advice rows for every product with an elasticity, and the rejects
-    (product_id, reason) for products whose category has none."""
-    inputs = _advice_inputs(spark, data_dir)
+    (product_id, reason) for products whose category has none. With ``newest``
+    feature rows only their products are scored."""
+    inputs = _advice_inputs(spark, data_dir, newest)
     ok = inputs.where(F.col("elasticity").isNotNull()).withColumn("upcoming_discount", F.lit(False))
     rejects = inputs.where(F.col("elasticity").isNull()).select(
         "product_id", F.lit("no_elasticity").alias("reason")

@@ -34,16 +34,16 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "api_requests")
 
 
-def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load the product master from a CSV export with a header row.
+def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read CSV files with a header row and a declared schema.
 
-    The file carries a leftover spreadsheet index as its first column
-    (``Unnamed: 0``); it is read with the declared schema and dropped. Empty
-    quoted fields stay empty strings and unquoted empty fields are NULL, and
-    values keep their blanks, quotes, commas and non-ASCII letters.
+    Empty quoted fields stay empty strings and unquoted empty fields are NULL,
+    and values keep their blanks, quotes, commas, line breaks and non-ASCII
+    letters. As values may hold line breaks, a file is read by one task; export
+    a large table as many files.
     """
-    df = (
-        spark.read.schema(schemas.PRODUCT_CSV)
+    return (
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
@@ -55,7 +55,18 @@ def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return df.drop("Unnamed: 0")
+
+
+def read_product_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the product master from a CSV export. Its first column, a leftover
+    spreadsheet index (``Unnamed: 0``), is dropped."""
+    return _read_csv(spark, path, schemas.PRODUCT_CSV).drop("Unnamed: 0")
+
+
+def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the order-line export from a folder of CSV files, without its two
+    leftover index columns."""
+    return _read_csv(spark, path, schemas.ORDER_LINES).drop("unnamed_0_1", "unnamed_0")
 
 
 def read_jdbc_table(
