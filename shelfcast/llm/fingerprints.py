@@ -29,8 +29,7 @@ RADIUS = 3
 # median and in 20 at most, but for about one in 700.
 COPY_RADIUS = 20
 SPACES = r"[\x20\x09-\x0D]+"
-RANGE_BYTES = 8 << 20
-MOST_RANGES = 10_000
+GROUP_BITS = 20
 
 _PAIR = 0x0000000100000001
 
@@ -152,40 +151,49 @@ def within_wide_radius(queries: DataFrame, fingerprints: DataFrame, radius: int
     return near.select(digits("own").alias("fingerprint"), digits("other").alias("other"))
 
 
-def _number_of_range(doc_id: Column, firsts: list[int]) -> Column:
-    """The last of the sorted ``firsts`` that is not above ``doc_id``, by bisection."""
-    table = F.array(*[F.lit(x).cast("long") for x in firsts])
-    steps = [1 << k for k in reversed(range(len(firsts).bit_length()))]
-    found = F.aggregate(
-        F.array(*[F.lit(s) for s in steps]),
-        F.lit(0),
-        lambda low, step: F.when(F.try_element_at(table, low + step) <= doc_id, low + step).otherwise(low),
-    )
-    return found - 1
-
-
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text, next_text, part, wrapped, extra)``: each document and
-    the text of the next one by ``doc_id``; the first one follows the last.
+def _with_last_before(groups: DataFrame, bits: int = 64) -> DataFrame:
+    """``groups`` of ``key`` and ``last`` with ``before``: the ``last`` of the
+    next smaller key, NULL for the smallest.
 
-    Documents are dealt to ranges of ``doc_id``. The first of each range also
-    ends the range before it, as an ``extra`` row without a next text.
+    Keys are compared with those that differ from them in the lowest
+    ``GROUP_BITS`` bits only, which bounds every window whatever the keys are;
+    the first of each such range looks its neighbour up among the ranges.
     """
-    size = documents.agg(F.sum(F.octet_length("text")), F.min("doc_id")).first()
-    ranges = min((size[0] or 0) // RANGE_BYTES + 1, MOST_RANGES)
-    shares = [k / ranges for k in range(1, ranges)]
-    inner = documents.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] if shares else []
-    firsts = sorted({size[1] or 0, *(inner or [])})
-    part = _number_of_range(F.col("doc_id"), firsts)
-    last = len(firsts) - 1
-    before = F.struct(
-        F.when(F.col("part") == 0, last).otherwise(F.col("part") - 1).alias("part"), (F.col("part") == 0).alias("wrapped"), F.lit(True).alias("extra")
+    if bits <= GROUP_BITS:
+        return groups.withColumn("before", F.lag("last").over(Window.partitionBy(F.lit(0)).orderBy("key")))
+    ranged = groups.withColumn("range", F.shiftright("key", GROUP_BITS))
+    ranges = ranged.groupBy(F.col("range").alias("key")).agg(F.max("last").alias("last"))
+    ranges = _with_last_before(ranges, bits - GROUP_BITS).select(F.col("key").alias("range"), F.col("before").alias("outside"))
+    inside = F.lag("last").over(Window.partitionBy("range").orderBy("key"))
+    found = ranged.withColumn("inside", inside).join(ranges, "range")
+    return found.select("key", "last", F.coalesce("inside", "outside").alias("before"))
+
+
+def previous_documents(documents: DataFrame) -> DataFrame:
+    """``(doc_id, previous_id, previous_chars)`` for each distinct ``doc_id``;
+    the last document comes before the first. Only ids are sorted, not texts."""
+    sizes = documents.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.length("text")).alias("chars"))
+    groups = stored(sizes.select(F.col("doc_id").alias("key"), F.struct("doc_id", "chars").alias("last")))
+    end = groups.agg(F.max("last").alias("end"))
+    before = _with_last_before(groups).crossJoin(F.broadcast(end)).withColumn("before", F.coalesce("before", "end"))
+    return before.select(F.col("key").alias("doc_id"), F.col("before.doc_id").alias("previous_id"), F.col("before.chars").alias("previous_chars"))
+
+
+def with_edited_text(documents: DataFrame, previous: DataFrame) -> DataFrame:
+    """``(doc_id, text, edited)``: each text also with its last quarter replaced
+    by as much of the start of the next document. A document sends the one
+    before it no more of its text than that needs."""
+    quarter = lambda n: F.floor(n / 4).cast("int")
+    starts = (
+        documents.join(previous, "doc_id")
+        .select(F.col("previous_id").alias("doc_id"), F.substr("text", F.lit(1), quarter(F.col("previous_chars"))).alias("start"))
+        .groupBy("doc_id")
+        .agg(F.min("start").alias("start"))
     )
-    own = F.struct("part", F.lit(False).alias("wrapped"), F.lit(False).alias("extra"))
-    opens = F.array_contains(F.array(*[F.lit(x).cast("long") for x in firsts]), F.col("doc_id"))
-    dealt = documents.withColumn("part", part).select("doc_id", "text", F.explode(F.when(opens, F.array(own, before)).otherwise(F.array(own))).alias("at"))
-    order = Window.partitionBy("part").orderBy("wrapped", "doc_id", "extra")
-    return dealt.select("doc_id", "text", "at.*").withColumn("next_text", F.lead("text").over(order))
+    n = F.length("text")
+    start = F.coalesce("start", F.lit(""))
+    edited = F.concat(F.substr("text", F.lit(1), n - quarter(n)), F.substr(start, F.lit(1), quarter(n)))
+    return documents.join(starts.hint("merge"), "doc_id", "left").select("doc_id", "text", edited.alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,23 +201,31 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter replaced by the start of the next document, and how alike they are.
 
     For documents whose id is divisible by 100, ``n_near`` counts the other
-    documents whose fingerprint differs in at most ``COPY_RADIUS`` bits.
+    documents whose fingerprint differs in at most ``COPY_RADIUS`` bits. A NULL
+    text counts as empty, equal rows count once, and an empty table has no
+    result rows. A row without an id has no next document.
     """
     documents = keyed_texts(read_documents(spark, data_dir)).withColumn("text", F.coalesce("text", F.lit("")))
-    n = F.length("text")
-    cut = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), n - cut), F.substr(F.coalesce("next_text", F.lit("")), F.lit(1), cut))
-    pairs = with_next_text(documents).select(
-        "part", "wrapped", "doc_id", "extra", n.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"), F.array("text", edited).alias("texts")
+    previous = stored(previous_documents(documents))
+    pairs = with_edited_text(documents, previous).select(
+        "doc_id",
+        F.xxhash64("text").alias("own"),
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.array("text", "edited").alias("texts"),
     )
-    keys = ["part", "wrapped", "doc_id", "extra", "n_chars", "edited_sha256"]
+    keys = ["doc_id", "own", "n_chars", "edited_sha256"]
     both = fingerprinted(pairs.select(*keys, F.posexplode("texts").alias("version", "text")), [*keys, "version"])
-    order = Window.partitionBy("part").orderBy("wrapped", "doc_id", "extra")
-    prints = (
-        both.groupBy(*keys)
-        .agg(F.max_by("fingerprint", -F.col("version")).alias("fingerprint"), F.max_by("fingerprint", "version").alias("edited_fingerprint"))
-        .withColumn("next_fingerprint", F.lead("fingerprint").over(order))
-        .where(~F.col("extra"))
+    prints = stored(
+        both.groupBy(*keys).agg(F.max_by("fingerprint", -F.col("version")).alias("fingerprint"), F.max_by("fingerprint", "version").alias("edited_fingerprint"))
+    )
+    following = prints.join(previous, "doc_id").groupBy(F.col("previous_id").alias("doc_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
+    asked = F.col("doc_id") % 100 == 0
+    sizes = prints.groupBy(F.col("fingerprint").alias("other")).agg(F.count("*").alias("documents"))
+    near = within_wide_radius(prints.where(asked), prints).join(sizes, "other").groupBy("fingerprint").agg((F.sum("documents") - 1).alias("near"))
+    return (
+        prints.join(following, "doc_id", "left")
+        .join(near, "fingerprint", "left")
         .select(
             "doc_id",
             "n_chars",
@@ -218,10 +234,6 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
             "edited_fingerprint",
             likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
             likeness("fingerprint", "next_fingerprint").alias("near_next"),
+            F.when(asked, F.col("near")).alias("n_near"),
         )
     )
-    prints = stored(prints)
-    asked = F.col("doc_id") % 100 == 0
-    sizes = prints.groupBy(F.col("fingerprint").alias("other")).agg(F.count("*").alias("documents"))
-    near = within_wide_radius(prints.where(asked), prints).join(sizes, "other").groupBy("fingerprint").agg((F.sum("documents") - 1).alias("near"))
-    return prints.join(near, "fingerprint", "left").select(*prints.columns, F.when(asked, F.col("near")).alias("n_near"))
