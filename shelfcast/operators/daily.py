@@ -125,13 +125,22 @@ def product_dimension(products: DataFrame, daily: DataFrame) -> DataFrame:
     return products.join(product_sales_stats(daily), "product_id", "left")
 
 
+def closing_stock(counts: DataFrame) -> DataFrame:
+    """The stock of each product at the end of each counted day: of several
+    counts the last one with a value holds."""
+    return (
+        counts.where("units_on_hand is not null")
+        .groupBy(F.col("product_id").cast("int").alias("product_id"), "count_date")
+        .agg(F.max_by("units_on_hand", "count_id").alias("closing_stock"))
+    )
+
+
 def stockout_gaps(daily: DataFrame, counts: DataFrame) -> DataFrame:
     """The days without sales between each product's first and last sale, with
     the stock counted that day, so that zero demand can be told from empty
     shelves.
 
-    Of several counts of a day the last one with a value holds; a day without
-    one has the reason ``unknown``.
+    A day without a count has the reason ``unknown``.
     """
     after = F.lead("sale_date").over(Window.partitionBy("product_id").orderBy("sale_date"))
     gaps = (
@@ -139,11 +148,45 @@ def stockout_gaps(daily: DataFrame, counts: DataFrame) -> DataFrame:
         .where(F.datediff("_next", "sale_date") > 1)
         .select("product_id", F.explode(F.sequence(F.date_add("sale_date", 1), F.date_sub("_next", 1))).alias("gap_date"))
     )
-    stock = (
-        counts.where("units_on_hand is not null")
-        .groupBy(F.col("product_id").cast("int").alias("product_id"), F.col("count_date").alias("gap_date"))
-        .agg(F.max_by("units_on_hand", "count_id").alias("closing_stock"))
-    )
+    stock = closing_stock(counts).withColumnRenamed("count_date", "gap_date")
     closing = F.col("closing_stock")
     reason = F.when(closing.isNull(), "unknown").when(closing <= 0, "out_of_stock").otherwise("no_demand")
     return gaps.join(stock, ["product_id", "gap_date"], "left").withColumn("reason", reason)
+
+
+def lost_sales(daily: DataFrame, counts: DataFrame, level_days: int = 28) -> DataFrame:
+    """One row per stock-out with the units and revenue it cost.
+
+    A stock-out is a longest run of successive days without sales on which no
+    stock was counted, from the product's first sale on. What it cost follows
+    from the mean units of the last ``level_days`` days the product could be
+    bought; days with stock but no sales count as 0 units. Days without sales
+    and without a count are left out and end a run.
+    """
+    sold = daily.select("product_id", F.col("sale_date").alias("day"), "total_quantity", F.col("avg_selling_price").cast("double").alias("price"))
+    days = sold.join(closing_stock(counts).withColumnRenamed("count_date", "day"), ["product_id", "day"], "full")
+    product = Window.partitionBy("product_id")
+    by_day = product.orderBy("day")
+    first_sale = F.min(F.when(F.col("total_quantity").isNotNull(), F.col("day"))).over(product)
+    is_open = F.col("total_quantity").isNotNull() | (F.col("closing_stock") > 0)
+    days = days.withColumn("_first", first_sale).where("day >= _first").withColumn("_open", is_open)
+    recent = Window.partitionBy("product_id", "_open").orderBy("day")
+    level = F.avg(F.coalesce("total_quantity", F.lit(0))).over(recent.rowsBetween(1 - level_days, 0))
+    stock_outs = (
+        days.withColumn("_level", F.when(F.col("_open"), level))
+        # Successive days of one kind share the date their numbering started from.
+        .withColumn("_run", F.date_sub("day", F.row_number().over(recent)))
+        .withColumn("daily_units", F.last("_level", ignorenulls=True).over(by_day))
+        .withColumn("price", F.last("price", ignorenulls=True).over(by_day))
+        .where("not _open")
+        .groupBy("product_id", "_run")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("day").alias("end_date"),
+            F.count("*").alias("empty_days"),
+            F.first("daily_units").alias("daily_units"),
+            F.first("price").alias("price"),
+        )
+    )
+    lost = F.col("empty_days") * F.col("daily_units")
+    return stock_outs.drop("_run").withColumn("lost_units", lost).withColumn("lost_revenue", lost * F.col("price"))

@@ -71,3 +71,41 @@ def promotion_uplift(daily: DataFrame) -> DataFrame:
     )
     uplift = F.col("promo_units") / F.col("promo_days") / F.col("baseline_units") - 1
     return runs.drop("_run").withColumn("uplift", uplift)
+
+
+def category_effect(promotions: DataFrame, daily: DataFrame, products: DataFrame) -> DataFrame:
+    """Whether each promotion won sales for its category or took them from the
+    other products there (``category_ratio`` of 1 or less).
+
+    Both sides are compared with their level before: the product with that of
+    ``promotion_uplift``, its category with the 28 calendar days before, or with
+    as many as the data have. Products without a category are left out.
+    """
+    categories = products.where("l2_category_id is not null").select("product_id", "l2_category_id")
+    sold = daily.select("product_id", F.col("sale_date").alias("day"), "total_quantity")
+    in_category = sold.join(categories, "product_id").groupBy("l2_category_id", "day").agg(F.sum("total_quantity").alias("_all"))
+    start = daily.agg(F.min("sale_date").alias("_earliest"))
+    back = F.least(F.lit(LOOK_BACK_DAYS), F.datediff("start_date", "_earliest"))
+    runs = promotions.join(categories, "product_id").crossJoin(F.broadcast(start)).withColumn("_back", back)
+    # One row per day of the promotion and of the time before it.
+    days = runs.select("*", F.explode(F.sequence(F.expr("date_sub(start_date, _back)"), "end_date")).alias("day"))
+    days = days.join(in_category, ["l2_category_id", "day"], "left").join(sold, ["product_id", "day"], "left")
+    sisters = F.coalesce("_all", F.lit(0)) - F.coalesce("total_quantity", F.lit(0))
+    during = F.col("day") >= F.col("start_date")
+    length = F.datediff("end_date", "start_date") + 1
+    keys = ["product_id", "start_date", "end_date", "l2_category_id", "promo_units", "promo_days", "baseline_units", "_back"]
+    sums = days.groupBy(*keys).agg(
+        F.sum(F.when(during, sisters).otherwise(0)).alias("sister_units"), F.sum(F.when(during, 0).otherwise(sisters)).alias("_before")
+    )
+    compared = sums.select(
+        "product_id",
+        "start_date",
+        "end_date",
+        "l2_category_id",
+        F.col("promo_units").alias("own_units"),
+        (F.col("baseline_units") * F.col("promo_days")).alias("own_expected"),
+        "sister_units",
+        (F.col("_before") / F.col("_back") * length).alias("sister_expected"),
+    )
+    ratio = (F.col("own_units") + F.col("sister_units")) / (F.col("own_expected") + F.col("sister_expected"))
+    return compared.withColumn("category_ratio", ratio)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, daily, features, forecasting, profiling, segments
+from shelfcast.operators import baskets, cleaning, daily, features, forecasting, profiling, segments
 from shelfcast.plans.build import Tables, materialise
 from shelfcast.sources.tables import read_raw
 
@@ -73,6 +73,17 @@ def stockout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.stockout_gaps(Tables(spark, data_dir).sales_daily, counts)
 
 
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue lost in every stock-out, to find the costliest ones."""
+    counts = read_raw(spark, data_dir, "stock_counts")
+    return daily.lost_sales(Tables(spark, data_dir).sales_daily, counts)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are bought in the same order more often than by chance."""
+    products = baskets.order_products(Tables(spark, data_dir).sales_cleaned)
+    return baskets.bought_together(materialise(spark, products, data_dir, "order_products"))
+
 
 def sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per product."""
