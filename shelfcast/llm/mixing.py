@@ -84,8 +84,10 @@ def placed_documents(sized: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("words"))
         .select("place", "group", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
     )
-    within = Window.partitionBy("place", "group").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    order = Window.partitionBy("place", "group").orderBy("doc_id", "size")
+    within = order.rowsBetween(Window.unboundedPreceding, -1)
+    # The number tells repeated rows without words apart, which start at the same word.
+    placed = placed.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).withColumn("number", F.row_number().over(order))
     return placed.join(starts, ["place", "group"]).withColumn("first", F.col("start") + F.col("within")).drop("group", "start", "within")
 
 
@@ -160,9 +162,9 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     start = F.col("block") * block_words
     end = start + F.coalesce("words", F.lit(0))
     low, high = F.greatest("first", start), F.least(F.col("first") + F.col("size"), end)
-    keys = ["doc_id", "source", "size", "source_size", "target", "first"]
+    keys = ["doc_id", "source", "size", "source_size", "target", "first", "number"]
     taken = F.sum(F.greatest(F.coalesce(high - low, F.lit(0)), F.lit(0))).alias("taken")
-    return pieces.join(slots, ["place", "block"], "left").groupBy("place", *keys).agg(taken).drop("place", "first")
+    return pieces.join(slots, ["place", "block"], "left").groupBy("place", *keys).agg(taken).drop("place", "first", "number")
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
