@@ -1,10 +1,10 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-A MinHash forest proposes the pairs: every distinct text has one signature per
-tree, and texts whose signatures share a prefix in some tree may be similar.
-The shared prefix starts long and is shortened until a pair right at the
-threshold would be found with the wanted recall. Texts connected by such
-matches are then compared exactly. Equal texts are compared once.
+MinHash signatures propose the pairs: every distinct text has several, and texts
+that agree in the start of one of them may be similar. All signatures are
+compared up to one length, the longest at which a pair right at the threshold
+is found with the wanted recall. Texts connected by such matches are then
+compared exactly. Equal texts are compared once.
 
 Texts are compared within their connected group in tiles of bounded size, so
 a large group is spread over many tasks; what leaves a task is one row per
