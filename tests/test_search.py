@@ -3,6 +3,9 @@ carries holdout accuracy (run on a tiny grid)."""
 
 import os
 
+import pytest
+from pyspark.ml.feature import VectorAssembler
+
 from shelfcast.operators import selection
 from shelfcast.plans import modeling
 
@@ -15,6 +18,18 @@ def test_draws_are_distinct_and_repeatable():
     assert len(list(selection.SEARCH_GRID.values())) == 7
 
 
+def test_trees_sharing_residuals_go_as_far_as_single_trees(spark):
+    """On values that a tree separates fully, n trees with the rate r leave
+    (1 - r)^n of each row's distance to the mean."""
+    rows = spark.range(400).selectExpr("'train' role", "id % 4 x", "cast(pow(3, id % 4) as double) label")
+    rows = rows.union(spark.sql("select 'test', 2L, 0D"))
+    setting = {"n_trees": 25, "learning_rate": 0.05, "max_leaves": 8, "max_depth": -1, "min_rows_per_leaf": 5, "row_share": 1.0, "column_share": 1.0}
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    mean = (1 + 3 + 9 + 27) / 4
+    for r in selection.boosted_rows(rows, setting, seed=1, trees_per_round=10).collect():
+        assert r.prediction == pytest.approx(3**r.x - 0.95**25 * (3**r.x - mean))
+
+
 def test_search_marks_one_best(spark, data_root):
     tiny = {
         "n_trees": [2, 3],
