@@ -72,3 +72,18 @@ def test_missing_models_are_named(spark, scratch):
 def test_no_rows(rows):
     with pytest.raises(ValueError, match="no training rows"):
         boosting.fit_quantile_models(rows.limit(0), FEATURES, "y", ALPHAS, SMALL)
+
+
+def test_leaf_values_are_exact_quantiles(spark):
+    rng = random.Random(5)
+    # Half of the residuals are equal, so many rows share the range of a quantile.
+    data = [(rng.choice([0.25, rng.gauss(0, 1)]), [rng.randrange(3), rng.randrange(200)]) for _ in range(20_000)]
+    rows = spark.createDataFrame(data, "_r double, _leaf array<int>").repartition(4)
+    for alpha in ALPHAS:
+        leaves = {}
+        for value, at in data:
+            for tree, leaf in enumerate(at):
+                leaves.setdefault((tree, leaf), []).append(value)
+        expected = {k: sorted(v)[max(math.ceil(alpha * len(v)), 1) - 1] for k, v in leaves.items()}
+        found = boosting._leaf_quantiles(rows, alpha).collect()
+        assert len(found) == len(expected) and {(r["_tree"], r["_at"]): r["value"] for r in found} == expected
