@@ -28,7 +28,7 @@ def test_lines_without_a_city_are_counted_together(spark):
 
 
 def test_copies_for_counting_carry_no_sums(spark):
-    for build in (daily.sales_daily,):
+    for build in (daily.sales_daily, daily.sales_daily_city):
         plan = build(_lines(spark, [(DAY, 7, "Pune", 1, 5, 2)]))._jdf.queryExecution().optimizedPlan().toString()
         copies = re.findall(r"Expand .*", plan)
         assert copies and not any("price" in line or "quantity" in line for line in copies)
