@@ -87,3 +87,22 @@ def test_leaf_values_are_exact_quantiles(spark):
         expected = {k: sorted(v)[max(math.ceil(alpha * len(v)), 1) - 1] for k, v in leaves.items()}
         found = boosting._leaf_quantiles(rows, alpha).collect()
         assert len(found) == len(expected) and {(r["_tree"], r["_at"]): r["value"] for r in found} == expected
+
+
+def test_rows_reach_the_leaves_whose_quantiles_they_set(spark, rows):
+    few = BoostSettings(n_trees=1, trees_per_round=1, learning_rate=1.0, max_depth=2, column_share=1.0)
+    model = boosting.fit_quantile_models(rows, FEATURES, "y", [0.5], few)[0.5]
+    (forest, leaves), = model.rounds
+    tree = forest.trees[0]
+    table = rows.toPandas()
+    expected = {}
+    for size, noise, constant, y in table.itertuples(index=False):
+        at = 0
+        for _ in range(few.max_depth):
+            feature, cut = tree.features[at], tree.cuts[at]
+            edges = [*model.edges[feature], math.inf]
+            at = 2 * at + 1 + ((size, noise, constant)[feature] > edges[min(cut, len(edges) - 1)])
+        expected.setdefault(at - 3, []).append(y - model.init)
+    assert len(expected) == 4 and min(map(len, expected.values())) >= few.min_rows_per_leaf
+    for leaf, left in expected.items():
+        assert leaves[0][leaf] == sorted(left)[math.ceil(0.5 * len(left)) - 1]
