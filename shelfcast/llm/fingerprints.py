@@ -182,18 +182,25 @@ def previous_documents(documents: DataFrame) -> DataFrame:
 def with_edited_text(documents: DataFrame, previous: DataFrame) -> DataFrame:
     """``(doc_id, text, edited)``: each text also with its last quarter replaced
     by as much of the start of the next document. A document sends the one
-    before it no more of its text than that needs."""
+    before it no more of its text than that needs.
+
+    Both joins read the texts of rows with an id, dealt by it, so that Spark
+    shuffles them once."""
     quarter = lambda n: F.floor(n / 4).cast("int")
+    known = documents.where("doc_id is not null")
     starts = (
-        documents.join(previous, "doc_id")
-        .select(F.col("previous_id").alias("doc_id"), F.substr("text", F.lit(1), quarter(F.col("previous_chars"))).alias("start"))
+        known.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
+        .join(previous.withColumnRenamed("doc_id", "next_id").hint("merge"), "next_id")
+        .select(F.col("previous_id").alias("doc_id"), F.substr("next_text", F.lit(1), quarter(F.col("previous_chars"))).alias("start"))
         .groupBy("doc_id")
         .agg(F.min("start").alias("start"))
     )
     n = F.length("text")
     start = F.coalesce("start", F.lit(""))
     edited = F.concat(F.substr("text", F.lit(1), n - quarter(n)), F.substr(start, F.lit(1), quarter(n)))
-    return documents.join(starts.hint("merge"), "doc_id", "left").select("doc_id", "text", edited.alias("edited"))
+    others = documents.where("doc_id is null").withColumn("start", F.lit(None).cast("string"))
+    followed = known.join(starts.hint("merge"), "doc_id", "left").unionByName(others)
+    return followed.select("doc_id", "text", edited.alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
