@@ -4,7 +4,9 @@ independence of how the rows are dealt."""
 import math
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import boosting
 from shelfcast.operators.boosting import BoostSettings
@@ -89,6 +91,17 @@ def test_leaf_values_are_exact_quantiles(spark):
         assert len(found) == len(expected) and {(r["_tree"], r["_at"]): r["value"] for r in found} == expected
 
 
+def test_leaves_are_found_while_rows_are_read(spark):
+    def read(batches):
+        for batch in batches:
+            values = batch.column("x").to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array([[int(x) % 2, 1] for x in values], pa.list_(pa.int32()))], ["_r", "_leaf"])
+
+    rows = spark.range(10, numPartitions=3).select(F.col("id").cast("double").alias("x"))
+    found = boosting._leaf_quantiles(rows, 0.5, [2.0, 6.0], read).collect()
+    assert {(r["_tree"], r["_at"]): r["value"] for r in found} == {(0, 0): 4.0, (0, 1): 5.0, (1, 1): 4.0}
+
+
 def test_rows_reach_the_leaves_whose_quantiles_they_set(spark, rows):
     few = BoostSettings(n_trees=1, trees_per_round=1, learning_rate=1.0, max_depth=2, column_share=1.0)
     model = boosting.fit_quantile_models(rows, FEATURES, "y", [0.5], few)[0.5]
