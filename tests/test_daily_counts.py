@@ -32,3 +32,12 @@ def test_copies_for_counting_carry_no_sums(spark):
         plan = build(_lines(spark, [(DAY, 7, "Pune", 1, 5, 2)]))._jdf.queryExecution().optimizedPlan().toString()
         copies = re.findall(r"Expand .*", plan)
         assert copies and not any("price" in line or "quantity" in line for line in copies)
+
+
+def test_more_lines_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(daily, "ROWS_PER_TASK", 5)
+    lines = _lines(spark, [(DAY, k % 40, "Pune", k, k % 3, 1) for k in range(100)]).cache()
+    for build in (daily.sales_daily, daily.sales_daily_city):
+        found = build(lines)
+        assert found.rdd.getNumPartitions() > 20
+        assert {(r.total_quantity, r.num_orders) for r in found.collect()} == {(2, 2), (3, 3)}
