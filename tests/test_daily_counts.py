@@ -30,8 +30,9 @@ def test_lines_without_a_city_are_counted_together(spark):
 def test_copies_for_counting_carry_no_sums(spark):
     for build in (daily.sales_daily, daily.sales_daily_city):
         plan = build(_lines(spark, [(DAY, 7, "Pune", 1, 5, 2)]))._jdf.queryExecution().optimizedPlan().toString()
-        copies = re.findall(r"Expand .*", plan)
-        assert copies and not any("price" in line or "quantity" in line for line in copies)
+        # No line is copied to be counted, and each is dealt to a task once.
+        assert not re.findall(r"Expand .*", plan)
+        assert len(re.findall(r"Repartition.*", plan)) == 1 and "Join" not in plan
 
 
 def test_more_lines_get_more_tasks(spark, monkeypatch):
@@ -41,3 +42,14 @@ def test_more_lines_get_more_tasks(spark, monkeypatch):
         found = build(lines)
         assert found.rdd.getNumPartitions() > 20
         assert {(r.total_quantity, r.num_orders) for r in found.collect()} == {(2, 2), (3, 3)}
+
+
+def test_dates_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(daily, "ROWS_PER_TASK", 50)
+    days = [DAY + datetime.timedelta(k) for k in range(40)]
+    lines = _lines(spark, [(day, k, "Pune", k % 3, k % 2, 1) for day in days for k in range(20)]).cache()
+    for build in (daily.sales_daily, daily.sales_daily_city):
+        found = build(lines, dates_together=True)
+        tasks_of_dates = found.select("sale_date", F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks_of_dates <= len(days) + found.rdd.getNumPartitions()
+        assert sorted(found.collect()) == sorted(build(lines).collect())
